@@ -66,18 +66,19 @@ WHERE r.customer_id IS NOT NULL
 GROUP BY 1, 2, 3, 4, 5"""
 
 # Every lookup matches NULL to NULL.
+RESOLVED_KEYS_NULL_SAFE_SQL = """
+SELECT r.rental_id, r.customer_id AS sk_customer, CAST(r.rental_date AS DATE) AS sk_date,
+       o.sk_store, f.sk_film, s.sk_staff
+FROM rentals r
+JOIN inventory i ON i.inventory_id IS NOT DISTINCT FROM r.inventory_id
+JOIN dim_film_ns f ON f.sk_film IS NOT DISTINCT FROM i.film_id
+JOIN dim_staff s ON s.sk_staff IS NOT DISTINCT FROM r.staff_id
+JOIN dim_store_ns o ON o.name IS NOT DISTINCT FROM s.name"""
+
 FACT_RENTAL_NULL_SAFE_SQL = """
-WITH keyed AS (
-  SELECT r.rental_id, r.customer_id AS sk_customer, CAST(r.rental_date AS DATE) AS sk_date,
-         o.sk_store, f.sk_film, s.sk_staff
-  FROM rentals r
-  JOIN inventory i ON i.inventory_id IS NOT DISTINCT FROM r.inventory_id
-  JOIN dim_film_ns f ON f.sk_film IS NOT DISTINCT FROM i.film_id
-  JOIN dim_staff s ON s.sk_staff IS NOT DISTINCT FROM r.staff_id
-  JOIN dim_store_ns o ON o.name IS NOT DISTINCT FROM s.name)
 SELECT sk_customer, sk_date, sk_store, sk_film, sk_staff,
        CAST(count(rental_id) AS INT) AS count_rentals
-FROM keyed WHERE sk_customer IS NOT NULL
+FROM resolved_keys_ns WHERE sk_customer IS NOT NULL
 GROUP BY 1, 2, 3, 4, 5"""
 
 DIM_STORE_NULL_SAFE_SQL = """
@@ -104,6 +105,7 @@ STAR_CTES = [
     ("dim_store_ns", DIM_STORE_NULL_SAFE_SQL),
     ("dim_film_ns", DIM_FILM_NULL_SAFE_SQL),
     ("resolved_keys", RESOLVED_KEYS_SQL),
+    ("resolved_keys_ns", RESOLVED_KEYS_NULL_SAFE_SQL),
     ("fact_rental", FACT_RENTAL_SQL),
 ]
 
