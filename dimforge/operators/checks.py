@@ -177,15 +177,15 @@ def row_failure(df: DataFrame, spec: TableSpec) -> Column:
 
 
 def table_check_summary(df: DataFrame, spec: TableSpec, stored: DataFrame | None = None,
-                        references: Mapping[str, tuple[DataFrame, str]] | None = None
-                        ) -> DataFrame:
+                        references: Mapping[str, tuple[DataFrame, str]] | None = None,
+                        enforce_references: bool = True) -> DataFrame:
     """One row for a built table: rows_built, bad_rows, clash_rows, orphan_rows.
 
     A row is bad when a required column is NULL, text is over its limit, its
     key is NULL or repeated or (with ``stored``) already stored, or (with
-    ``references``) one of its keys has no dimension row.  ``clash_rows``
-    counts rows whose key is already stored; ``orphan_rows`` rows carrying an
-    orphan key.
+    ``references`` and ``enforce_references``) one of its keys has no
+    dimension row.  ``clash_rows`` counts rows whose key is already stored;
+    ``orphan_rows`` counts rows carrying an orphan key, enforced or not.
     """
     fail = row_failure(df, spec)
     key = key_column(df, spec)
@@ -200,17 +200,19 @@ def table_check_summary(df: DataFrame, spec: TableSpec, stored: DataFrame | None
             work = work.join(keys, work[col] == keys[f"__dkey_{i}"], "left")
             flags.append(F.col(col).isNotNull() & F.col(flag).isNull())
         orphan = _any(flags)
+    if enforce_references:
+        fail = fail | orphan
     if key is None:
         return work.agg(
             F.count(F.lit(1)).alias("rows_built"),
-            F.count_if(fail | orphan).alias("bad_rows"),
+            F.count_if(fail).alias("bad_rows"),
             F.lit(0).cast("bigint").alias("clash_rows"),
             F.count_if(orphan).alias("orphan_rows"))
     flagged = work.select(F.col(f"`{key}`").alias(key), fail.alias("__fail"),
                           orphan.alias("__orphan"))
     per_key = flagged.groupBy(F.col(f"`{key}`").alias("__key")).agg(
         F.count(F.lit(1)).alias("n"),
-        F.count_if(F.col("__fail") | F.col("__orphan")).alias("f"),
+        F.count_if(F.col("__fail")).alias("f"),
         F.count_if(F.col("__orphan")).alias("o"))
     if stored is not None:
         keys = stored.select(F.col(f"`{key}`").alias("__skey")).distinct()
