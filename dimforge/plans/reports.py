@@ -93,17 +93,21 @@ def namesake_store_matches(fact: DataFrame, stores: DataFrame, dim_staff: DataFr
 
 
 def approx_distinct_renters_by_store_month(fact: DataFrame, dim_date: DataFrame,
-                                           rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct renters per store and month (HyperLogLog++).
-
-    With ``rsd=0.01`` the standard error is about 1%; the sketch has a fixed
-    size per group, so a hot store never needs its renters gathered in one
-    place.  The set of groups is exact.
+                                           lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct renters per store and month, from HLL sketches.
+
+    Each group keeps a DataSketches HLL sketch: exact hashed entries while the
+    group is small, then 2**lg_config_k registers (about 0.8% standard error
+    at the default 14), so a hot store never needs its renters gathered in
+    one place and the sketch never grows past a few kilobytes.  Sketches are
+    merged across partitions before the final estimate.  The set of groups is
+    exact.
     """
     dated = fact.select("sk_store", "sk_date", "sk_customer").join(
         dim_date.select("sk_date", "year", "month"), "sk_date")
     return dated.groupBy("sk_store", "year", "month").agg(
-        F.approx_count_distinct("sk_customer", rsd).cast("double").alias("renters"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("sk_customer", lg_config_k))
+        .cast("double").alias("renters"))
 
 
 def patrons_by_country(patrons: DataFrame, addresses: DataFrame, cities: DataFrame,
