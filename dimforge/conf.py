@@ -23,6 +23,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64MB",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
+    # No broadcast from planning-time estimates, which are file sizes and
+    # products of input sizes: only a side whose shuffle output adaptive
+    # execution has measured as small is ever broadcast.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",

@@ -157,16 +157,25 @@ def check_foreign_keys(fact: DataFrame,
                        references: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
     """Orphan keys: (column_name, key_value, fact_rows) for each non-NULL fact key
     value with no equal key in its dimension.  ``references`` maps a fact column
-    to the dimension frame and its key column."""
-    parts = []
-    for col, (dim, dim_key) in references.items():
-        counts = (fact.where(F.col(col).isNotNull())
-                  .groupBy(F.col(col).alias("__key")).agg(F.count(F.lit(1)).alias("fact_rows")))
-        keys = dim.select(F.col(dim_key).alias("__dkey"))
-        orphans = counts.join(keys, counts["__key"] == keys["__dkey"], "left_anti")
-        parts.append(orphans.select(F.lit(col).alias("column_name"),
-                                    key_text(F.col("__key")).alias("key_value"), "fact_rows"))
-    return _union(parts, "column_name string, key_value string, fact_rows bigint")
+    to the dimension frame and its key column.
+
+    All key columns are checked in one pass: the fact is unpivoted to
+    (column_name, key_value) pairs and grouped once (partially on each
+    partition, so a hot key costs one row per partition), then anti-joined
+    with the union of the dimension keys.
+    """
+    if not references:
+        return _union([], "column_name string, key_value string, fact_rows bigint")
+    pairs = fact.select(F.inline(F.array(*[
+        F.struct(F.lit(col).alias("column_name"), key_text(F.col(col)).alias("key_value"))
+        for col in references])))
+    counts = (pairs.where(F.col("key_value").isNotNull())
+              .groupBy("column_name", "key_value").agg(F.count(F.lit(1)).alias("fact_rows")))
+    keys = _union([dim.select(F.lit(col).alias("column_name"),
+                              key_text(F.col(dim_key)).alias("key_value"))
+                   for col, (dim, dim_key) in references.items()],
+                  "column_name string, key_value string")
+    return counts.join(keys, ["column_name", "key_value"], "left_anti")
 
 
 def row_failure(df: DataFrame, spec: TableSpec) -> Column:

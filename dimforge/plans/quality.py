@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimforge.operators.checks import _union
@@ -53,31 +53,43 @@ def profile_source_keys(table: Callable[[str, list[str]], DataFrame]) -> DataFra
     for references; only issues with rows > 0 are listed.
 
     ``table(name, columns)`` reads a source table narrowed to ``columns``.
+    Each table is scanned once: its key and reference columns are unpivoted
+    to (table, column, value) and all tables are counted by value in a single
+    grouping; orphans are then found with one anti-join against the
+    identifying values.
     """
-    parts = []
-    for name, key in SOURCE_KEYS.items():
-        per = table(name, [key]).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-        parts.append(per.agg(
-            F.sum(F.when(F.col(key).isNull(), F.col("n"))).alias("null"),
-            F.sum(F.when(F.col(key).isNotNull() & (F.col("n") > 1), F.col("n"))).alias("repeated"),
-        ).select(F.lit(name).alias("table_name"), F.lit(key).alias("column_name"),
-                 F.inline(F.array(
-                     F.struct(F.lit("null").alias("issue"), F.col("null").alias("rows")),
-                     F.struct(F.lit("repeated").alias("issue"), F.col("repeated").alias("rows"))))))
-    for name, col, target in SOURCE_REFERENCES:
-        tkey = SOURCE_KEYS[target]
-        per = table(name, [col]).groupBy(col).agg(F.count(F.lit(1)).alias("n"))
-        known = table(target, [tkey]).select(F.col(tkey).alias("__k"))
-        nulls = per.where(F.col(col).isNull()).select(F.lit("null").alias("issue"), "n")
-        orphans = (per.where(F.col(col).isNotNull())
-                   .join(known, per[col] == known["__k"], "left_anti")
-                   .select(F.lit("orphan").alias("issue"), "n"))
-        parts.append(nulls.unionByName(orphans).groupBy("issue").agg(F.sum("n").alias("rows"))
-                     .select(F.lit(name).alias("table_name"), F.lit(col).alias("column_name"),
-                             "issue", "rows"))
-    out = _union(parts, "table_name string, column_name string, issue string, rows bigint")
-    return out.where(F.col("rows") > 0).select(
-        "table_name", "column_name", "issue", F.col("rows").cast("bigint"))
+    columns: dict[str, list[str]] = {t: [k] for t, k in SOURCE_KEYS.items()}
+    for t, c, _ in SOURCE_REFERENCES:
+        columns[t].append(c)
+    long = _union([
+        table(t, cols).select(F.inline(F.array(*[
+            F.struct(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"),
+                     F.col(c).cast("string").alias("value")) for c in cols])))
+        for t, cols in columns.items()], "table_name string, column_name string, value string")
+    counts = long.groupBy("table_name", "column_name", "value").agg(
+        F.count(F.lit(1)).alias("n"))
+    spark = SparkSession.active()
+    keys_of = spark.createDataFrame(list(SOURCE_KEYS.items()), "table_name string, key string")
+    refs = spark.createDataFrame(SOURCE_REFERENCES,
+                                 "table_name string, column_name string, ref_table string")
+    is_key = counts.join(F.broadcast(keys_of), (counts["table_name"] == keys_of["table_name"])
+                         & (counts["column_name"] == keys_of["key"]), "left_semi")
+    key_issues = is_key.select(
+        "table_name", "column_name",
+        F.when(F.col("value").isNull(), "null")
+        .when(F.col("n") > 1, "repeated").alias("issue"), "n")
+    ref_counts = counts.join(F.broadcast(refs), ["table_name", "column_name"])
+    known = is_key.where(F.col("value").isNotNull()).select(
+        F.col("table_name").alias("ref_table"), "value")
+    ref_nulls = ref_counts.where(F.col("value").isNull()).select(
+        "table_name", "column_name", F.lit("null").alias("issue"), "n")
+    orphans = (ref_counts.where(F.col("value").isNotNull())
+               .join(known, ["ref_table", "value"], "left_anti")
+               .select("table_name", "column_name", F.lit("orphan").alias("issue"), "n"))
+    issues = key_issues.where(F.col("issue").isNotNull()).unionByName(ref_nulls).unionByName(
+        orphans)
+    return issues.groupBy("table_name", "column_name", "issue").agg(
+        F.sum("n").cast("bigint").alias("rows"))
 
 
 def _exists(keys: DataFrame, col: str, flag: str) -> DataFrame:
