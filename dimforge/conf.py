@@ -23,10 +23,12 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64MB",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
-    # No broadcast from planning-time estimates, which are file sizes and
-    # products of input sizes: only a side whose shuffle output adaptive
-    # execution has measured as small is ever broadcast.
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    # At planning time only scans of tables whose files total at most 1 MB
+    # (fixed lookups such as languages or countries) are broadcast; anything
+    # that grows with the data is broadcast only after adaptive execution has
+    # measured its shuffle output under the adaptive threshold above, and
+    # otherwise stays a sort-merge join.
+    "spark.sql.autoBroadcastJoinThreshold": "1MB",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
