@@ -113,6 +113,15 @@ def _count(spark: SparkSession, namespace: str, table: str) -> int:
     return spark.table(quote(namespace, table)).count()
 
 
+def _counts(spark: SparkSession, namespace: str, tables: Sequence[str]) -> dict[str, int]:
+    """Row counts of several tables, computed in one job."""
+    if not tables:
+        return {}
+    parts = [spark.table(quote(namespace, t)).agg(F.count(F.lit(1)).alias("n"))
+             .select(F.lit(t).alias("t"), "n") for t in tables]
+    return {r.t: r.n for r in _union_all(parts).collect()}
+
+
 def load_tables(spark: SparkSession, namespace: str, built: Mapping[str, DataFrame],
                 specs: Sequence[TableSpec], *, mode: str = APPEND,
                 enforce_foreign_keys: bool = False, run_id: str | None = None,
@@ -167,7 +176,7 @@ def load_tables(spark: SparkSession, namespace: str, built: Mapping[str, DataFra
         return {col: (bound[dim], key_column(bound[dim], by_name[dim]))
                 for col, dim in spec.foreign_keys.items() if dim in bound}
 
-    clash_frames, orphan_frames = [], []
+    clash_frames, orphan_frames, summaries = [], [], []
     for spec in pending:
         df = staged[spec.name]
         stored = None
@@ -182,10 +191,15 @@ def load_tables(spark: SparkSession, namespace: str, built: Mapping[str, DataFra
         if refs:
             orphan_frames.append(check_foreign_keys(df, refs).select(
                 F.lit(spec.name).alias("table_name"), "*"))
-        r = table_check_summary(df, spec, stored, refs, enforce_foreign_keys).first()
+        summaries.append(table_check_summary(df, spec, stored, refs, enforce_foreign_keys)
+                         .select(F.lit(spec.name).alias("table_name"), "*"))
+    # All summaries in one job, and the target row counts in another.
+    checked = {r.table_name: r for r in _union_all(summaries).collect()} if summaries else {}
+    before = _counts(spark, namespace, [s.name for s in pending])
+    for spec in pending:
+        r = checked[spec.name]
         outcomes[spec.name] = TableOutcome(spec.name, r.rows_built, r.bad_rows, r.clash_rows,
-                                           r.orphan_rows, False,
-                                           _count(spark, namespace, spec.name))
+                                           r.orphan_rows, False, before[spec.name])
 
     stop_all = any(outcomes[s.name].clash_rows > 0 for s in pending)
     for spec in specs:
@@ -208,8 +222,9 @@ def load_tables(spark: SparkSession, namespace: str, built: Mapping[str, DataFra
         if on_commit:
             on_commit(spec.name)
 
+    after = _counts(spark, namespace, [s.name for s in specs])
     for spec in specs:
-        outcomes[spec.name].rows_in_target = _count(spark, namespace, spec.name)
+        outcomes[spec.name].rows_in_target = after[spec.name]
     clashes = _union_all(clash_frames)
     orphans = _union_all(orphan_frames)
     return LoadReport([outcomes[s.name] for s in specs], clashes, orphans)
