@@ -12,6 +12,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dimforge.operators.checks import _union
 
@@ -61,11 +62,18 @@ def profile_source_keys(table: Callable[[str, list[str]], DataFrame]) -> DataFra
     columns: dict[str, list[str]] = {t: [k] for t, k in SOURCE_KEYS.items()}
     for t, c, _ in SOURCE_REFERENCES:
         columns[t].append(c)
+    frames = {t: table(t, cols) for t, cols in columns.items()}
+    # Ids are compared as 64-bit integers when every profiled column is
+    # integral, and as text otherwise.
+    integral = all(isinstance(f.dataType, T.IntegralType)
+                   for t, df in frames.items() for f in df.schema.fields)
+    value_type = "bigint" if integral else "string"
     long = _union([
-        table(t, cols).select(F.inline(F.array(*[
+        df.select(F.inline(F.array(*[
             F.struct(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"),
-                     F.col(c).cast("string").alias("value")) for c in cols])))
-        for t, cols in columns.items()], "table_name string, column_name string, value string")
+                     F.col(c).cast(value_type).alias("value")) for c in columns[t]])))
+        for t, df in frames.items()],
+        f"table_name string, column_name string, value {value_type}")
     counts = long.groupBy("table_name", "column_name", "value").agg(
         F.count(F.lit(1)).alias("n"))
     spark = SparkSession.active()
