@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dimforge import functions as fn
 from dimforge.operators import aggregates, checks, joins
 from dimforge.operators.steps import apply_step
-from dimforge.plans import quality, reports
+from dimforge.plans import quality, reports, returns
 from dimforge.plans.star import STORE_BY_INVENTORY, RentalStar, build_dim_film
 from dimforge.sources.files import RENTAL_SOURCE_COLUMNS, SourceFolder
 from dimforge.specs import RENTAL_STAR_BY_NAME
@@ -224,6 +224,15 @@ def patrons_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
                                       src.table("countries", ["country_id", "country"]))
 
 
+def overdue_returns_by_store_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Late and outstanding returns per store and month, over current rental versions."""
+    src = _src(spark, source_dir)
+    return returns.overdue_returns_by_store_month(
+        src.table("rentals", returns.RENTAL_VERSION_COLUMNS),
+        src.table("inventory", ["inventory_id", "film_id", "store_id"]),
+        src.table("films", ["film_id", "rental_duration"]))
+
+
 # ---- checks and data quality -----------------------------------------------------------
 
 def _built(spark: SparkSession, source_dir: str) -> dict[str, tuple[DataFrame, object]]:

@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 from dimforge import jobs, jobs_sql
-from dimforge.plans import quality_sql, reports_sql, star_sql
+from dimforge.plans import quality_sql, reports_sql, returns_sql, star_sql
 
 SOURCES = ["rentals", "patrons", "staff", "stores", "addresses", "films", "inventory", "cities",
            "countries", "languages"]
@@ -51,6 +51,8 @@ CASES = {
     "namesake_store_matches": (jobs.namesake_store_matches,
                                reports_sql.NAMESAKE_STORE_MATCHES_SQL),
     "patrons_by_country": (jobs.patrons_by_country, reports_sql.PATRONS_BY_COUNTRY_SQL),
+    "overdue_returns_by_store_month": (jobs.overdue_returns_by_store_month,
+                                       returns_sql.OVERDUE_RETURNS_BY_STORE_MONTH_SQL),
     "check_not_null": (jobs.check_not_null, jobs_sql.CHECK_NOT_NULL_SQL),
     "check_length": (jobs.check_length, jobs_sql.CHECK_LENGTH_SQL),
     "check_primary_key": (jobs.check_primary_key, jobs_sql.CHECK_PRIMARY_KEY_SQL),
