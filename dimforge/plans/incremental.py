@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
+from dimforge.conf import ensure_checkpoint_dir
 from dimforge.plans.star import FACT_KEYS, build_fact_rental
 
 STORE_COLUMNS = ["sk_customer", "sk_store", "sk_film", "sk_staff", "count_rentals",
@@ -51,6 +52,23 @@ def _read_or_none(spark: SparkSession, path: str, schema: str) -> DataFrame | No
         raise
 
 
+def _read_days(spark: SparkSession, fact_path: str, days: list) -> DataFrame | None:
+    """The stored rows of the given days only (None when none is stored yet).
+
+    A brace pattern over the day folders lists the table's top folder once and
+    then only the matching days, so a merge never lists the whole history.
+    """
+    pattern = f"{fact_path}/sk_date={{{','.join(d.isoformat() for d in days)}}}"
+    try:
+        df = spark.read.schema(STORE_SCHEMA).option("basePath", fact_path).parquet(pattern)
+        df.schema  # resolves the paths
+        return df
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" in (e.getCondition() or ""):
+            return None
+        raise
+
+
 def read_fact(spark: SparkSession, fact_path: str) -> DataFrame:
     """The maintained fact, in the rental fact's columns (empty if nothing is stored yet)."""
     stored = _read_or_none(spark, fact_path, STORE_SCHEMA)
@@ -59,17 +77,22 @@ def read_fact(spark: SparkSession, fact_path: str) -> DataFrame:
     return stored.select(*FACT_COLUMNS)
 
 
-def merge_fact_counts(spark: SparkSession, delta: DataFrame, fact_path: str, run: int) -> int:
+def merge_fact_counts(spark: SparkSession, delta: DataFrame, fact_path: str, run: int,
+                      rows_per_task: int = 2_000_000) -> int:
     """Merges fact counts ``delta`` (the five keys and ``count_rentals``) into the
     stored fact as run number ``run``; returns the number of partitions rewritten.
 
-    The list of touched days is collected to pick partitions; it is bounded by
-    the calendar (one entry per day), not by the data volume.
+    The delta is checkpointed once, so listing the touched days and merging
+    read the same stored rows instead of computing the batch twice.  The list
+    of touched days is collected to pick partitions; it is bounded by the
+    calendar (one entry per day), not by the data volume.
     """
+    ensure_checkpoint_dir(spark)
+    delta = delta.checkpoint(eager=True)
     days = [r.sk_date for r in delta.select("sk_date").distinct().collect()]
     if not days:
         return 0
-    stored = _read_or_none(spark, fact_path, STORE_SCHEMA)
+    stored = _read_days(spark, fact_path, days)
     done: set = set()
     if stored is not None:
         done = {r.sk_date for r in stored.where(F.col("sk_date").isin(days))
@@ -78,18 +101,25 @@ def merge_fact_counts(spark: SparkSession, delta: DataFrame, fact_path: str, run
     todo = [d for d in days if d not in done]
     if not todo:
         return 0
-    parts = delta.where(F.col("sk_date").isin(todo)).select(*FACT_KEYS, "count_rentals")
+    fresh = delta.where(F.col("sk_date").isin(todo)).select(*FACT_KEYS, "count_rentals")
+    parts, rows = fresh, fresh.count()
     if stored is not None:
-        parts = parts.unionByName(
-            stored.where(F.col("sk_date").isin(todo)).select(*FACT_KEYS, "count_rentals"))
-    # Rebalancing on the day keeps each day's rows in few tasks (one file per
-    # day rather than one per task and day); adaptive execution splits a day
-    # that is too large for one task.
+        old = stored.where(F.col("sk_date").isin(todo))
+        parts = parts.unionByName(old.select(*FACT_KEYS, "count_rentals"))
+        rows += old.count()
+    # Output layout: each task writes at most about ``rows_per_task`` rows,
+    # and a day is spread over as many hash buckets as that needs, so a busy
+    # day never lands in one task while a small batch still writes in parallel
+    # (not one task writing every day folder in turn).
+    tasks = max(1, -(-rows // rows_per_task))
+    buckets = max(1, -(-tasks // len(todo)))
+    width = max(tasks, min(len(todo), spark.sparkContext.defaultParallelism))
     merged = (parts.groupBy(*FACT_KEYS)
               .agg(F.sum("count_rentals").cast("int").alias("count_rentals"))
               .withColumn("applied_run", F.lit(run).cast("bigint"))
               .select(*STORE_COLUMNS)
-              .hint("rebalance", "sk_date"))
+              .repartition(width, "sk_date",
+                           F.pmod(F.xxhash64(*FACT_KEYS), F.lit(buckets))))
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("sk_date").parquet(fact_path))
     return len(todo)
