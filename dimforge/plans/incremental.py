@@ -178,18 +178,24 @@ def _positioned(spark: SparkSession, landing: str) -> DataFrame:
         F.col("_metadata.row_index").alias("__r"))
 
 
+# Both bounds lead with a condition on the file's modification time alone:
+# Spark prunes whole files with conditions on per-file metadata, so a run
+# opens only the files of its own range, not the landing folder's history.
+
 def _after(hwm) -> F.Column:
     if hwm is None or hwm[0] is None:
         return F.lit(True)
     t, f, r = F.lit(hwm[0]), F.lit(hwm[1]), F.lit(hwm[2])
-    return ((F.col("__t") > t) | ((F.col("__t") == t) & (F.col("__f") > f))
-            | ((F.col("__t") == t) & (F.col("__f") == f) & (F.col("__r") > r)))
+    return (F.col("__t") >= t) & (
+        (F.col("__t") > t) | ((F.col("__t") == t) & (F.col("__f") > f))
+        | ((F.col("__t") == t) & (F.col("__f") == f) & (F.col("__r") > r)))
 
 
 def _up_to(hwm) -> F.Column:
     t, f, r = F.lit(hwm[0]), F.lit(hwm[1]), F.lit(hwm[2])
-    return ((F.col("__t") < t) | ((F.col("__t") == t) & (F.col("__f") < f))
-            | ((F.col("__t") == t) & (F.col("__f") == f) & (F.col("__r") <= r)))
+    return (F.col("__t") <= t) & (
+        (F.col("__t") < t) | ((F.col("__t") == t) & (F.col("__f") < f))
+        | ((F.col("__t") == t) & (F.col("__f") == f) & (F.col("__r") <= r)))
 
 
 def load_new_rentals(spark: SparkSession, landing: str, fact_path: str, state_path: str,

@@ -93,3 +93,27 @@ def test_streams_survive_restart(spark):
     assert as_set(incremental.read_fact(spark, f"{work}/fact")) == expected
     assert as_set(rental_stream.read_dim_date(spark, f"{work}/dim")) == {
         (fx.D31, 1, 2005, 3, 31), (fx.D01, 2, 2005, 4, 1), (fx.D03, 2, 2005, 4, 3)}
+
+
+def test_high_water_mark_prunes_processed_files(spark):
+    work = new_scratch_dir(spark, "test-hwm")
+    landing = f"{work}/landing"
+    for part in (fx.ROWS["rentals"][:3], fx.ROWS["rentals"][3:6], fx.ROWS["rentals"][6:]):
+        land(spark, landing, part)
+    pos = incremental._positioned(spark, landing)
+    marks = sorted(pos.select("__t", "__f", "__r").collect())
+    hwm = tuple(marks[4])
+    q = pos.where(incremental._after(hwm)).select("rental_date")
+    assert q.count() == len(fx.ROWS["rentals"]) - 5
+
+    def files_read(node):
+        m = node.metrics()
+        own = m.apply("numFiles").value() if m.contains("numFiles") else 0
+        it = node.children().iterator()
+        while it.hasNext():
+            own += files_read(it.next())
+        return own
+
+    q.collect()
+    # The mark lies in the second file: the first file is never opened.
+    assert files_read(q._jdf.queryExecution().executedPlan()) == 2
