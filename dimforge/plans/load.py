@@ -3,9 +3,10 @@
 A load runs in three phases:
 
 1. **Stage.** Each built table is bound to its target (``conform``) and
-   checkpointed to the shared checkpoint folder, so the checks and the write
-   see the same rows and the lineage back to the sources is cut (a lost
-   executor re-reads the staged copy instead of rebuilding the fact).
+   written once as Parquet under the shared checkpoint folder, so the checks
+   and the write see the same rows and the lineage back to the sources is cut
+   (a lost executor re-reads the staged copy instead of rebuilding the fact).
+   The staging folder is removed when the run ends.
 2. **Check.** Every table is checked before anything is written: NULLs,
    over-long text, NULL or repeated keys, keys already stored in the target
    (append mode) and, when enforced, fact keys missing from their dimension.
@@ -32,6 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimforge.conf import ensure_checkpoint_dir
+from dimforge.staging import Staging
 from dimforge.operators.checks import (check_foreign_keys, check_primary_key, conform,
                                        key_column, table_check_summary)
 from dimforge.plans.star import RentalStar
@@ -72,6 +74,8 @@ class LoadReport:
 
     ``clashes`` lists built keys already stored in the target (append mode);
     ``orphans`` lists fact keys with no dimension row, whether enforced or not.
+    Both are stored under the shared checkpoint folder and stay readable after
+    the load.
     """
 
     outcomes: list[TableOutcome]
@@ -167,7 +171,17 @@ def load_tables(spark: SparkSession, namespace: str, built: Mapping[str, DataFra
         outcomes[spec.name] = TableOutcome(spec.name, rows, 0, 0, 0, True, before)
 
     pending = [s for s in specs if s.name not in outcomes]
-    staged = {s.name: conform(built[s.name], s).checkpoint(eager=True) for s in pending}
+    staging = Staging(spark, "load-staging")
+    try:
+        return _check_and_write(spark, namespace, built, specs, pending, outcomes, staging,
+                                mode, enforce_foreign_keys, run_id, log, on_commit)
+    finally:
+        staging.discard()
+
+
+def _check_and_write(spark, namespace, built, specs, pending, outcomes, staging, mode,
+                     enforce_foreign_keys, run_id, log, on_commit) -> LoadReport:
+    staged = {s.name: staging.stage(conform(built[s.name], s), s.name) for s in pending}
     bound = {s.name: staged[s.name] if s.name in staged else conform(built[s.name], s)
              for s in specs}
     by_name = {s.name: s for s in specs}
@@ -225,8 +239,11 @@ def load_tables(spark: SparkSession, namespace: str, built: Mapping[str, DataFra
     after = _counts(spark, namespace, [s.name for s in specs])
     for spec in specs:
         outcomes[spec.name].rows_in_target = after[spec.name]
-    clashes = _union_all(clash_frames)
-    orphans = _union_all(orphan_frames)
+    # The violation reports outlive the staging folder: they are written once
+    # to a report folder of their own.
+    kept = Staging(spark, "load-report")
+    clashes = kept.stage(_union_all(clash_frames), "clashes") if clash_frames else None
+    orphans = kept.stage(_union_all(orphan_frames), "orphans") if orphan_frames else None
     return LoadReport([outcomes[s.name] for s in specs], clashes, orphans)
 
 
