@@ -157,3 +157,14 @@ def test_append_table_binds_by_position(spark, namespace):
     got = spark.table(catalog.quote(ns, "factRental"))
     assert got.count() == 10
     assert {tuple(r) for r in got.collect()} == fx.EXPECTED_FACT
+
+
+def test_star_from_catalog_sources(spark, namespace):
+    from dimforge.plans.star import RentalStar
+    from dimforge.sources.files import SourceCatalog
+    ns, loc = namespace
+    catalog.create_schema(spark, ns, loc)
+    for name, df in fx.frames(spark).items():
+        df.write.saveAsTable(catalog.quote(ns, name))
+    star = RentalStar(SourceCatalog(spark, catalog.quote(ns)))
+    assert {tuple(r) for r in star.fact_rental.collect()} == fx.EXPECTED_FACT
