@@ -21,6 +21,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
+    # Split a skewed join partition even when that costs the following
+    # aggregation its own shuffle: the fact groups right after joining on the
+    # staff key, and a staff member holding a large share of the rentals
+    # would otherwise be joined and grouped in one task.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64MB",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
     # At planning time only scans of tables whose files total at most 1 MB

@@ -30,14 +30,16 @@ def conf(spark):
 
 
 def hot_rows():
-    """Made-up rentals in which copy 1 and customer 1 each hold a third of all rows."""
+    """Made-up rentals in which copy 1, customer 1 and staff member 1 each hold
+    a third of all rows."""
     start = dt.datetime(2021, 1, 1)
     rentals = []
     for i in range(30_000):
         inventory = 1 if i % 3 == 0 else i % 500 + 1
         customer = 1 if i % 3 == 1 else i % 2000 + 2
+        staff = 1 if i % 3 == 2 else i % 10 + 1
         rentals.append((i, start + dt.timedelta(days=i % 30, hours=i % 24), inventory,
-                        i % 10 + 1, customer))
+                        staff, customer))
     return {
         "countries": [(1, "Norland")],
         "cities": [(1, "Alby", 1)],
@@ -51,7 +53,7 @@ def hot_rows():
     }
 
 
-def test_hot_copy_and_customer_are_split_and_counted_exactly(spark, conf):
+def test_hot_keys_are_split_and_counted_exactly(spark, conf):
     # Force shuffled joins and tiny skew thresholds so that the hot copy's
     # join partition counts as skewed at this size.
     conf("spark.sql.autoBroadcastJoinThreshold", "-1")
@@ -68,8 +70,11 @@ def test_hot_copy_and_customer_are_split_and_counted_exactly(spark, conf):
         (cust, ts.date(), 100 + staff, film_of[inv], staff)
         for rid, ts, inv, staff, cust in rows["rentals"])
     assert got == {k + (n,) for k, n in expected.items()}
-    plan = fact._jdf.queryExecution().executedPlan().toString()
-    assert "skew=true" in plan
+    plan = fact._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    split = [line for line in plan.splitlines() if "SortMergeJoin(skew=true)" in line]
+    # Both the copy join and the staff join split their hot partition.
+    assert any("inventory_id" in line for line in split)
+    assert any("staff_id" in line for line in split)
 
 
 def test_result_does_not_depend_on_partitioning(spark, conf, data_dir):
