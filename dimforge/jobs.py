@@ -131,22 +131,27 @@ def distinct_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---- the star --------------------------------------------------------------------------
 
 def dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct (customer id, full name, email) of renter accounts."""
     return _star(spark, source_dir).dim_customer
 
 
 def dim_staff(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct (staff id, full name, email) of staff members."""
     return _star(spark, source_dir).dim_staff
 
 
 def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per day with a rental, with quarter, year, month and day."""
     return _star(spark, source_dir).dim_date
 
 
 def dim_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stores with manager name, address, city, district (as state) and country."""
     return _star(spark, source_dir).dim_store
 
 
 def dim_film(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Films with language name, rating code and duration."""
     return _star(spark, source_dir).dim_film
 
 
@@ -173,50 +178,60 @@ def resolve_star_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---- reports ---------------------------------------------------------------------------
 
 def rentals_by_store_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly rental totals per store."""
     star = _star(spark, source_dir)
     return reports.rentals_by_store_month(star.fact_rental, star.dim_date)
 
 
 def rentals_by_country_quarter(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rental totals per store country and calendar quarter."""
     star = _star(spark, source_dir)
     return reports.rentals_by_country_quarter(star.fact_rental, star.dim_store, star.dim_date)
 
 
 def rentals_by_language_rating(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rental totals and rented films per film language and rating."""
     star = _star(spark, source_dir)
     return reports.rentals_by_language_rating(star.fact_rental, star.dim_film)
 
 
 def top_films_per_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five most rented films of each store, ties kept."""
     star = _star(spark, source_dir)
     return reports.top_films_per_store(star.fact_rental, star.dim_film, 5)
 
 
 def rentals_per_staff(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rental totals and number of credited stores per staff member."""
     star = _star(spark, source_dir)
     return reports.rentals_per_staff(star.fact_rental, star.dim_staff)
 
 
 def daily_rentals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rentals per day of the date dimension, 0 for days without fact rows."""
     star = _star(spark, source_dir)
     return reports.daily_rentals(star.fact_rental, star.dim_date)
 
 
 def top_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 100 customers with the most rentals, ties kept."""
     return reports.top_customers(_star(spark, source_dir).fact_rental, 100)
 
 
 def namesake_store_matches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rentals credited to stores the recording staff member does not manage."""
     star = _star(spark, source_dir)
     return reports.namesake_store_matches(star.fact_rental, star.src("stores"), star.dim_staff)
 
 
 def approx_distinct_renters_by_store_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct renters per store and month."""
     star = _star(spark, source_dir)
     return reports.approx_distinct_renters_by_store_month(star.fact_rental, star.dim_date)
 
 
 def patrons_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct renter accounts per country of their address."""
     src = _src(spark, source_dir)
     return reports.patrons_by_country(src.table("patrons", ["customer_id", "address_id"]),
                                       src.table("addresses", ["address_id", "city_id"]),
