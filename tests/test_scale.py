@@ -104,3 +104,16 @@ def test_fact_is_unique_on_its_grain_and_dimensions_on_their_rows(spark, data_di
     assert fact.groupBy(*keys).count().where("count > 1").count() == 0
     dims = jobs.dim_customer(spark, src)
     assert dims.count() == dims.distinct().count()
+
+
+def test_rejects_account_for_every_source_row(spark, data_dir):
+    src = os.path.join(data_dir, "sf0.01")
+    rentals = spark.read.parquet(os.path.join(src, "rentals.parquet")).count()
+    reasons = {r.reason: r.rentals for r in jobs.fact_rental_rejects(spark, src).collect()}
+    assert sum(reasons.values()) == rentals
+    rejected = jobs.dimension_rejects(spark, src)
+    for dim, source, built in (("store", "stores", jobs.dim_store),
+                               ("film", "films", jobs.dim_film)):
+        total = spark.read.parquet(os.path.join(src, f"{source}.parquet")).count()
+        left_out = rejected.where(F.col("dimension") == dim).count()
+        assert built(spark, src).count() + left_out == total
