@@ -93,7 +93,10 @@ def ledger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
         F.lit(0).cast("long"), lambda total, x: total + x), F.lit(0).cast("long"))).drop("starts")
     bits = [F.when(F.expr(fails), F.lit(1 << bit)).otherwise(F.lit(0)).cast("long")
             for bit, fails in enumerate(RULES.values())]
-    return measured.withColumn("fail_bits", sum(bits[1:], bits[0]))
+    # As a generated row the ledger is finished before anything filters it; a
+    # filter pushed into the measurements would repeat them for each mention.
+    measured = measured.withColumn("fail_bits", sum(bits[1:], bits[0]))
+    return measured.select("doc_id", F.inline(F.array(F.struct(*measured.columns[1:]))))
 
 
 def passes(policy: Policy) -> Column:
