@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,13 +19,35 @@ import pyarrow.compute as pc
 
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
-# Known words a Python worker keeps between batches.  A full table starts anew,
-# which costs time and changes no id.
-KNOWN_WORDS = 400_000
+# Pieces whose ids a Python worker keeps between batches.  A full table keeps
+# those that came back, which costs time and changes no id.
+KNOWN_PIECES = 400_000
+
+
+def pieces_of(word: str) -> list[str]:
+    """Parts of a word between which every tokenizer of this kind cuts.
+
+    These are the places around a line break between visible characters, and
+    before the full stops and commas that end a line's last letters or digits.
+    """
+    lines = word.split("\n") if "\n" in word else [word]
+    if len(lines) > 1 and not all(
+            x and not x[-1].isspace() and (i == 0 or not x[0].isspace()) for i, x in enumerate(lines)):
+        return [word]
+    pieces = []
+    for i, line in enumerate(lines):
+        if i:
+            pieces.append("\n")
+        letters = line.rstrip(".,")
+        if len(letters) < len(line) and letters[-1:].isalnum():
+            pieces += letters, line[len(letters):]
+        else:
+            pieces.append(line)
+    return pieces
 
 
 class WordIds:
-    """Ids of words by tokenizer, each encoded once while the table keeps it."""
+    """Ids of words by tokenizer; each piece of a word is encoded once while the table keeps it."""
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
@@ -33,23 +56,36 @@ class WordIds:
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Little-endian 32-bit ids of each text, encoded as a whole."""
-        return [np.array(e.ids, "<u4").tobytes()
-                for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        self.known: dict[str, int] = {}
+        self.ids = np.zeros(0, np.uint32)
+        self.ends = np.zeros(1, np.int64)  # before the first piece, then after each
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of whole texts, one after the other, and how many each has."""
+        ids = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
+        return np.fromiter(chain.from_iterable(ids), np.uint32, int(lengths.sum())), lengths
+
+    def _learn(self, pieces: list[str]) -> None:
+        new = [p for p in pieces if p not in self.known]
+        if new and len(self.known) + len(new) > KNOWN_PIECES:
+            back = [p for p in pieces if p in self.known]
+            at = np.array([self.known[p] for p in back], np.int64)
+            self.ids, upto = ids_by_position(at, np.arange(len(at) + 1), self.ids, self.ends)
+            self.ends, self.known = upto, {p: i for i, p in enumerate(back)}
+        if new:
+            ids, lengths = self.encode(new)
+            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
+            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths)])
+            self.ids = np.concatenate([self.ids, ids])
 
     def table(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of distinct words, one after the other, and where each word's ids end."""
-        new = [w for w in words if w not in self.known]
-        if len(self.known) + len(new) > KNOWN_WORDS:
-            self.known = {}
-            new = words
-        self.known.update(zip(new, self.encode(new)))
-        ids = [self.known[w] for w in words]
-        ends = np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids))) // 4
-        return np.frombuffer(b"".join(ids), "<u4"), ends
+        """The ids of distinct words, one after the other, and where they end, from 0 on."""
+        pieces = [pieces_of(w) if w not in self.known else [w] for w in words]
+        self._learn(list(dict.fromkeys(chain.from_iterable(pieces))))
+        codes = np.fromiter(map(self.known.__getitem__, chain.from_iterable(pieces)), np.int64)
+        upto = np.concatenate([[0], np.cumsum(np.fromiter(map(len, pieces), np.int64, len(pieces)))])
+        return ids_by_position(codes, upto, self.ids, self.ends)
 
 
 @lru_cache(maxsize=2)
@@ -62,16 +98,15 @@ def ids_by_position(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Joins the ids of distinct words back to the places where the words stand.
 
-    codes: the distinct word at each place; ends_of_text: places up to the end
-    of each text.  Returns all ids in order and how many there are up to the
-    end of each text.
+    ``codes`` has the word at each place; ``ends_of_text`` the places up to each
+    text's end and ``ends`` the ids up to each word's, both from 0 on.  Returns
+    all ids in order, and how many there are up to each text's end, from 0 on.
     """
-    lengths = np.diff(ends, prepend=0)
-    n = lengths[codes]
-    upto = np.cumsum(n)
-    total = int(upto[-1]) if len(upto) else 0
-    out = ids[np.arange(total) + np.repeat(ends[codes] - upto, n)] if total else ids[:0]
-    return out, np.concatenate([[0], upto])[ends_of_text]
+    n = (ends[1:] - ends[:-1])[codes]
+    upto = np.concatenate([[0], np.cumsum(n)])
+    shift = np.repeat(ends[codes] - upto[:-1], n)
+    shift += np.arange(len(shift))
+    return ids[shift], upto[ends_of_text]
 
 
 def encode_byte_level(table: WordIds, texts: pa.Array) -> Iterator[np.ndarray]:
@@ -99,12 +134,14 @@ def encode_byte_level(table: WordIds, texts: pa.Array) -> Iterator[np.ndarray]:
     ids, ends = table.table([" " + w for w in distinct] + [distinct[i] for i in starts])
     flat, upto = ids_by_position(codes, offsets - offsets[0], ids, ends)
     alone = np.flatnonzero(whole.to_numpy(zero_copy_only=False))
-    encoded = dict(zip(alone.tolist(), table.encode(texts.take(pa.array(alone)).to_pylist())))
+    if len(alone):
+        own, lengths = table.encode(texts.take(pa.array(alone)).to_pylist())
+        encoded = dict(zip(alone.tolist(), np.split(own, np.cumsum(lengths)[:-1])))
     for i in range(len(texts)):
-        yield np.frombuffer(encoded[i], "<u4") if i in encoded else flat[upto[i]:upto[i + 1]]
+        yield encoded[i] if len(alone) and i in encoded else flat[upto[i]:upto[i + 1]]
 
 
-def slices(batch: pa.RecordBatch, column: str, most: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: str, most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """A batch in parts of about so many bytes of one column, at least a row each."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
     part = np.cumsum(sizes, dtype=np.int64) // most
