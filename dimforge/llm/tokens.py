@@ -21,7 +21,7 @@ os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
 # Pieces whose ids a Python worker keeps between batches.  A full table keeps
 # those that came back, which costs time and changes no id.
-KNOWN_PIECES = 400_000
+KNOWN_PIECES = 1_000_000
 
 
 def pieces_of(word: str) -> list[str]:
