@@ -26,6 +26,10 @@ from dimforge.llm.tokens import (
 CAPACITY = 1024
 END_ID = 2
 GROUP_SIZE = 16_384
+# The search looks at so many of the emptiest bins in a pass, and gives up after
+# so many passes in which no bin fell empty.
+SOURCES = 64
+PATIENCE = 8
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -127,38 +131,42 @@ def _exchange(lengths: np.ndarray, bins: list[list[int]], room: list[int], least
         if len(alive) > 4096 and alive.mean() < 0.5:
             out, owner, which, alive = out[alive], owner[alive], which[alive], alive[alive]
 
-    fruitless = 0
-    for source in open_bins:
-        if left <= least or fruitless >= 64:
+    def improve(source: int) -> bool:
+        """Moves one piece of a bin to where it fits best, if that makes a fuller bin fuller."""
+        for i in sorted(bins[source], key=lambda x: -lengths[x]):
+            size = int(lengths[i])
+            spare = free[owner] + out - size
+            at = np.flatnonzero(alive & (owner != source) & (out < size) & (spare >= 0) & (
+                fill[owner] + size - out > fill[source]))
+            if not len(at):
+                continue
+            # The tightest fit, and of those the one that gives back least.
+            at = at[np.lexsort((out[at], spare[at]))[0]]
+            b = int(owner[at])
+            back, change = given[b][int(which[at])][1], size - int(out[at])
+            bins[source] = [x for x in bins[source] if x != i] + list(back)
+            bins[b] = [x for x in bins[b] if x not in back] + [i]
+            fill[b] += change
+            free[b] -= change
+            fill[source] -= change
+            free[source] += change
+            renew(b)
+            return True
+        return False
+
+    idle = 0  # passes since a bin last fell empty
+    while idle < PATIENCE:
+        changed, before = False, left
+        for source in sorted((b for b in open_bins if bins[b] and free[b]), key=fill.__getitem__)[:SOURCES]:
+            while bins[source] and improve(source):
+                changed = True
+            renew(source)
+            left -= not bins[source]
+            if left <= least:
+                return
+        if not changed:
             return
-        moved = True
-        while bins[source] and moved:
-            moved = False
-            for i in sorted(bins[source], key=lambda x: -lengths[x]):
-                size = int(lengths[i])
-                spare = free[owner] + out - size
-                fits = alive & (owner != source) & (out < size) & (spare >= 0) & (
-                    fill[owner] + size - out > fill[source])
-                if not fits.any():
-                    continue
-                # The tightest fit, and of those the one that gives back least.
-                at = np.flatnonzero(fits)
-                at = at[np.lexsort((out[at], spare[at]))[0]]
-                b, back = int(owner[at]), given[int(owner[at])][int(which[at])][1]
-                bins[source].remove(i)
-                bins[source].extend(back)
-                bins[b] = [x for x in bins[b] if x not in back] + [i]
-                change = size - int(out[at])
-                fill[b] += change
-                free[b] -= change
-                fill[source] -= change
-                free[source] += change
-                renew(b)
-                moved = True
-                break
-        renew(source)
-        left -= not bins[source]
-        fruitless = 0 if not bins[source] else fruitless + 1
+        idle = 0 if left < before else idle + 1
 
 
 def _group_packer(capacity: int, level: int, last: bool):
