@@ -16,6 +16,7 @@ from dimforge.operators import aggregates, checks, joins
 from dimforge.operators.steps import apply_step
 from dimforge.plans import quality, reports, returns
 from dimforge.plans.star import STORE_BY_INVENTORY, RentalStar, build_dim_film
+from dimforge.plans.star import upsert_dim_customer as merge_customers
 from dimforge.sources.files import RENTAL_SOURCE_COLUMNS, SourceFolder
 from dimforge.specs import RENTAL_STAR_BY_NAME
 
@@ -135,6 +136,14 @@ def dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
     return _star(spark, source_dir).dim_customer
 
 
+def upsert_dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One current row per customer, merged into a dimension that starts empty."""
+    patrons = _src(spark, source_dir).table(
+        "patrons", ["customer_id", "first_name", "last_name", "email", "last_update"])
+    empty = spark.createDataFrame([], "sk_customer bigint, name string, email string")
+    return merge_customers(empty, patrons)
+
+
 def dim_staff(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct (staff id, full name, email) of staff members."""
     return _star(spark, source_dir).dim_staff

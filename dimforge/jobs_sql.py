@@ -142,3 +142,10 @@ FROM ({_union(_primary_key_parts())}) GROUP BY table_name
 UNION ALL
 SELECT 'factRental', 'foreign_key', column_name, CAST(sum(fact_rows) AS BIGINT)
 FROM ({_union(_foreign_key_parts())}) GROUP BY column_name""")
+
+# The latest version of each patron account.
+UPSERT_DIM_CUSTOMER_SQL = """
+SELECT customer_id AS sk_customer, first_name || ' ' || last_name AS name, email
+FROM (SELECT DISTINCT customer_id, first_name, last_name, email, last_update FROM patrons)
+QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY last_update DESC) = 1
+"""

@@ -63,6 +63,9 @@ def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
         if isinstance(field.dataType, _EXACT_FROM):
             # A round trip back to the source type must give the value back.
             lossy = lossy | (converted.cast(field.dataType) != src)
+        elif target.sql_type.upper() == "DATE":
+            # Text must be a full YYYY-MM-DD date, and a timestamp must be midnight.
+            lossy = lossy | (converted.cast(field.dataType) != src)
         msg = (f"{spec.name}.{target.name}: value of column {field.name!r} "
                f"cannot be converted exactly to {target.sql_type}")
         out.append(F.when(lossy, F.raise_error(F.lit(msg))).otherwise(converted)

@@ -8,8 +8,9 @@ partitions are read and rewritten (dynamic partition overwrite), so a run
 costs in proportion to its rentals and the days they fall on, not to the
 whole fact.
 
-Idempotency: every rewritten partition carries the number of the run that
-produced it (``applied_run``).  A run that is repeated after a failure skips
+Idempotency: every rewritten partition carries the last run of each writer that
+it holds (``applied``), so that several writers can keep one fact, each with
+run numbers of its own.  A run that is repeated after a failure skips
 the partitions it already merged and merges the rest, so no count is added
 twice and none is lost.
 
@@ -33,9 +34,9 @@ from dimforge.conf import ensure_checkpoint_dir
 from dimforge.plans.star import FACT_KEYS, build_fact_rental
 
 STORE_COLUMNS = ["sk_customer", "sk_store", "sk_film", "sk_staff", "count_rentals",
-                 "applied_run", "sk_date"]
+                 "applied", "sk_date"]
 STORE_SCHEMA = ("sk_customer bigint, sk_store bigint, sk_film bigint, sk_staff bigint, "
-                "count_rentals int, applied_run bigint, sk_date date")
+                "count_rentals int, applied map<string, bigint>, sk_date date")
 FACT_COLUMNS = ["sk_customer", "sk_date", "sk_store", "sk_film", "sk_staff", "count_rentals"]
 STATE_SCHEMA = ("run bigint, phase string, hwm_time timestamp, hwm_file string, "
                 "hwm_row bigint, logged_at timestamp")
@@ -78,9 +79,9 @@ def read_fact(spark: SparkSession, fact_path: str) -> DataFrame:
 
 
 def merge_fact_counts(spark: SparkSession, delta: DataFrame, fact_path: str, run: int,
-                      rows_per_task: int = 2_000_000) -> int:
+                      writer: str, rows_per_task: int = 2_000_000) -> int:
     """Merges fact counts ``delta`` (the five keys and ``count_rentals``) into the
-    stored fact as run number ``run``; returns the number of partitions rewritten.
+    stored fact as run number ``run`` of ``writer``; returns the number of partitions rewritten.
 
     The delta is checkpointed once, so listing the touched days and merging
     read the same stored rows instead of computing the batch twice.  The list
@@ -93,12 +94,11 @@ def merge_fact_counts(spark: SparkSession, delta: DataFrame, fact_path: str, run
     if not days:
         return 0
     stored = _read_days(spark, fact_path, days)
-    done: set = set()
+    applied: dict = {}
     if stored is not None:
-        done = {r.sk_date for r in stored.where(F.col("sk_date").isin(days))
-                .groupBy("sk_date").agg(F.max("applied_run").alias("m"))
-                .where(F.col("m") >= run).collect()}
-    todo = [d for d in days if d not in done]
+        applied = {r.sk_date: r.applied or {} for r in stored.where(F.col("sk_date").isin(days))
+                   .groupBy("sk_date").agg(F.first("applied").alias("applied")).collect()}
+    todo = [d for d in days if applied.get(d, {}).get(writer, 0) < run]
     if not todo:
         return 0
     fresh = delta.where(F.col("sk_date").isin(todo)).select(*FACT_KEYS, "count_rentals")
@@ -114,9 +114,11 @@ def merge_fact_counts(spark: SparkSession, delta: DataFrame, fact_path: str, run
     tasks = max(1, -(-rows // rows_per_task))
     buckets = max(1, -(-tasks // len(todo)))
     width = max(tasks, min(len(todo), spark.sparkContext.defaultParallelism))
+    marks = spark.createDataFrame([(d, {**applied.get(d, {}), writer: run}) for d in todo],
+                                  "sk_date date, applied map<string, bigint>")
     merged = (parts.groupBy(*FACT_KEYS)
               .agg(F.sum("count_rentals").cast("int").alias("count_rentals"))
-              .withColumn("applied_run", F.lit(run).cast("bigint"))
+              .join(marks, "sk_date")
               .select(*STORE_COLUMNS)
               .repartition(width, "sk_date",
                            F.pmod(F.xxhash64(*FACT_KEYS), F.lit(buckets))))
@@ -225,7 +227,8 @@ def load_new_rentals(spark: SparkSession, landing: str, fact_path: str, state_pa
         end = (top["__t"], top["__f"], top["__r"])
         state.record(run, "planned", end)
     batch = rows.where(_up_to(end)).drop("__t", "__f", "__r")
-    n_parts = merge_fact_counts(spark, dims.fact_of(batch), fact_path, run)
+    n_parts = merge_fact_counts(spark, dims.fact_of(batch), fact_path, run,
+                                writer=f"runs {state_path}")
     if on_merged:
         on_merged(run)
     state.record(run, "committed", end)

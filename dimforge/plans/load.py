@@ -215,6 +215,13 @@ def _check_and_write(spark, namespace, built, specs, pending, outcomes, staging,
         outcomes[spec.name] = TableOutcome(spec.name, r.rows_built, r.bad_rows, r.clash_rows,
                                            r.orphan_rows, False, before[spec.name])
 
+    # The violation reports outlive the staging folder: they are written once
+    # to a report folder of their own, before this load's rows could clash with
+    # themselves.
+    kept = Staging(spark, "load-report")
+    clashes = kept.stage(_union_all(clash_frames), "clashes") if clash_frames else None
+    orphans = kept.stage(_union_all(orphan_frames), "orphans") if orphan_frames else None
+
     stop_all = any(outcomes[s.name].clash_rows > 0 for s in pending)
     for spec in specs:
         o = outcomes[spec.name]
@@ -239,11 +246,6 @@ def _check_and_write(spark, namespace, built, specs, pending, outcomes, staging,
     after = _counts(spark, namespace, [s.name for s in specs])
     for spec in specs:
         outcomes[spec.name].rows_in_target = after[spec.name]
-    # The violation reports outlive the staging folder: they are written once
-    # to a report folder of their own.
-    kept = Staging(spark, "load-report")
-    clashes = kept.stage(_union_all(clash_frames), "clashes") if clash_frames else None
-    orphans = kept.stage(_union_all(orphan_frames), "orphans") if orphan_frames else None
     return LoadReport([outcomes[s.name] for s in specs], clashes, orphans)
 
 

@@ -38,6 +38,21 @@ def build_dim_customer(patrons: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def upsert_dim_customer(dimension: DataFrame, patrons: DataFrame) -> DataFrame:
+    """The customer dimension after merging the latest version of each account.
+
+    An account's row is replaced or added by ``sk_customer``; rows of accounts
+    that ``patrons`` does not mention stay.  Versions are reduced before the
+    shuffle, so an account with many of them costs no more than others.
+    """
+    latest = (patrons.groupBy(F.col("customer_id").alias("sk_customer"))
+              .agg(F.max_by(F.struct(full_name("first_name", "last_name").alias("name"), "email"),
+                            "last_update").alias("v"))
+              .select("sk_customer", "v.name", "v.email"))
+    kept = dimension.join(latest, "sk_customer", "left_anti")
+    return kept.select("sk_customer", "name", "email").unionByName(latest)
+
+
 def build_dim_staff(staff: DataFrame) -> DataFrame:
     """Distinct (id, full name, email) of staff members."""
     return staff.select(
@@ -170,6 +185,21 @@ def _inventory_store_keys(rentals: DataFrame, inventory: DataFrame, dim_film: Da
                         F.col("staff_id").alias("sk_staff"))
 
 
+def _counted_by_staff(rentals: DataFrame, inventory: DataFrame, dim_film: DataFrame,
+                      dim_staff: DataFrame, dim_store: DataFrame, null_safe: bool) -> DataFrame:
+    ev = _rental_events(rentals).where(F.col("sk_customer").isNotNull())
+    films = copy_films(inventory, dim_film, null_safe).withColumnRenamed(
+        "inventory_id", "__inventory_id")
+    counts = (ev.join(films, key_equals(ev["inventory_id"], films["__inventory_id"], null_safe))
+              .groupBy("sk_customer", "sk_date", "sk_film", "staff_id")
+              .agg(F.count("rental_id").alias("__n")))
+    # A pair that the name lookup finds several times counts each rental as often.
+    bridge = (staff_stores(dim_staff, dim_store, null_safe).groupBy("sk_staff", "sk_store")
+              .agg(F.count("*").alias("__times")))
+    return (counts.join(bridge, key_equals(counts["staff_id"], bridge["sk_staff"], null_safe))
+            .select(*FACT_KEYS, (F.col("__n") * F.col("__times")).cast("int").alias("count_rentals")))
+
+
 def build_fact_rental(rentals: DataFrame, inventory: DataFrame, dim_film: DataFrame,
                       dim_staff: DataFrame, dim_store: DataFrame,
                       store_by: str = STORE_BY_MANAGER_NAME,
@@ -181,14 +211,14 @@ def build_fact_rental(rentals: DataFrame, inventory: DataFrame, dim_film: DataFr
     ``count_rentals`` counts joined rows with a non-NULL rental id, so a
     group can count 0.
 
-    Plan: the rentals are joined to two bridges whose size follows the
-    inventory and staff tables (copy to film, staff to store), then grouped
-    once.  The grouping aggregates partially before its shuffle, so hot
-    customers, copies or stores never put their rows in one task.
+    Plan: the rentals are joined to their films and counted per customer, day,
+    film and staff member.  Only the counts meet the stores of each staff
+    member, so neither a busy member nor a name with many stores multiplies
+    rentals, and the grouping aggregates partially before its shuffle.
     """
     if store_by == STORE_BY_MANAGER_NAME:
-        keyed = resolve_star_keys(rentals, inventory, dim_film, dim_staff, dim_store, null_safe)
-    elif store_by == STORE_BY_INVENTORY:
+        return _counted_by_staff(rentals, inventory, dim_film, dim_staff, dim_store, null_safe)
+    if store_by == STORE_BY_INVENTORY:
         keyed = _inventory_store_keys(rentals, inventory, dim_film, dim_staff, dim_store,
                                       null_safe)
     else:

@@ -34,6 +34,11 @@ def _identifier(name: str) -> str:
     return name
 
 
+def _quoted(name: str) -> str:
+    """The name with each part quoted, so that the database keeps its case."""
+    return ".".join(f'"{part}"' for part in _identifier(name).split("."))
+
+
 @dataclass(frozen=True)
 class JdbcTarget:
     url: str
@@ -58,7 +63,7 @@ class JdbcTarget:
     def from_ini(cls, path: str, section: str, url_format: str = POSTGRES_URL,
                  driver: str | None = POSTGRES_DRIVER) -> "JdbcTarget":
         """Reads host, port, user, password and database (or dbname) from a section."""
-        parser = configparser.ConfigParser()
+        parser = configparser.ConfigParser(interpolation=None)
         if not parser.read(path):
             raise FileNotFoundError(path)
         if not parser.has_section(section):
@@ -104,7 +109,7 @@ def scan_jdbc(spark: SparkSession, target: JdbcTarget, table: str,
     ``timestamp_ntz``, so wall-clock values do not shift.
     """
     reader = (spark.read.format("jdbc").options(**target.options())
-              .option("dbtable", _identifier(table))
+              .option("dbtable", _quoted(table))
               .option("fetchsize", fetch_size)
               .option("preferTimestampNTZ", "true"))
     if partition_column:
@@ -140,7 +145,7 @@ def append_jdbc(df: DataFrame, target: JdbcTarget, table: str, batch_size: int =
         raise ValueError(f"{table}: frame has {len(df.columns)} columns, table has {len(names)}")
     bound = df.select(*[F.col(f"`{c}`").alias(n) for c, n in zip(df.columns, names)])
     writer = (bound.write.format("jdbc").options(**target.options())
-              .option("dbtable", _identifier(table)).option("batchsize", batch_size)
+              .option("dbtable", _quoted(table)).option("batchsize", batch_size)
               .mode("append"))
     if num_partitions:
         writer = writer.option("numPartitions", num_partitions)

@@ -47,7 +47,8 @@ def start_fact_stream(spark: SparkSession, rentals: DataFrame, dims: Dimensions,
     query processes what has arrived and stops; otherwise it keeps running.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_fact_counts(spark, dims.fact_of(batch), fact_path, batch_id + 1)
+        merge_fact_counts(spark, dims.fact_of(batch), fact_path, batch_id + 1,
+                          writer=f"stream {checkpoint}")
 
     writer = rentals.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer

@@ -1,5 +1,8 @@
+import pytest
+from pyspark.errors import SparkRuntimeException
+
 from dimforge.operators import checks
-from dimforge.specs import CUSTOMER, FACT_RENTAL, FILM
+from dimforge.specs import CUSTOMER, FACT_RENTAL, FILM, ColumnSpec, TableSpec
 
 
 def rows(df):
@@ -73,3 +76,13 @@ def test_validate_tables(spark):
     assert got == {("customer", "not_null", "sk_customer", 1), ("customer", "not_null", "name", 1),
                    ("customer", "length", "email", 1), ("customer", "primary_key", "sk_customer", 3),
                    ("film", "length", "g", 1)}
+
+
+@pytest.mark.parametrize("value", ["'2021'", "'2021-03'", "'2021-03-04 junk'", "'2021-03-04T99:99'",
+                                   "timestamp_ntz '2021-03-04 00:00:01'"])
+def test_conform_refuses_what_is_not_exactly_a_date(spark, value):
+    days = TableSpec("days", (ColumnSpec("day", "DATE"),))
+    for good in ("'2021-03-04'", "timestamp_ntz '2021-03-04 00:00:00'", "CAST(NULL AS STRING)"):
+        checks.conform(spark.sql(f"SELECT {good} AS d"), days).collect()
+    with pytest.raises(SparkRuntimeException):
+        checks.conform(spark.sql(f"SELECT {value} AS d"), days).collect()

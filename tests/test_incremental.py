@@ -65,9 +65,9 @@ def test_merge_adds_counts_and_inserts_keys(spark):
              "sk_staff bigint, count_rentals int"
     first = spark.createDataFrame([(1, d, 1, 1, 1, 2)], schema)
     second = spark.createDataFrame([(1, d, 1, 1, 1, 3), (2, d, 1, 1, 1, 1)], schema)
-    incremental.merge_fact_counts(spark, first, f"{work}/fact", 1)
-    incremental.merge_fact_counts(spark, second, f"{work}/fact", 2)
-    incremental.merge_fact_counts(spark, second, f"{work}/fact", 2)
+    incremental.merge_fact_counts(spark, first, f"{work}/fact", 1, "one")
+    incremental.merge_fact_counts(spark, second, f"{work}/fact", 2, "one")
+    incremental.merge_fact_counts(spark, second, f"{work}/fact", 2, "one")
     assert as_set(incremental.read_fact(spark, f"{work}/fact")) == {
         (1, d, 1, 1, 1, 5), (2, d, 1, 1, 1, 1)}
 
@@ -117,3 +117,12 @@ def test_high_water_mark_prunes_processed_files(spark):
     q.collect()
     # The mark lies in the second file: the first file is never opened.
     assert files_read(q._jdf.queryExecution().executedPlan()) == 2
+
+
+def test_writers_with_overlapping_run_numbers_keep_each_others_counts(spark, tmp_path):
+    counts = spark.createDataFrame(
+        [(1, dt.date(2024, 5, 1), 2, 3, 4, 7)],
+        "sk_customer long, sk_date date, sk_store long, sk_film long, sk_staff long, count_rentals int")
+    for writer, run in (("one", 5), ("two", 1), ("one", 5), ("two", 1), ("two", 2)):
+        incremental.merge_fact_counts(spark, counts, str(tmp_path / "fact"), run, writer)
+    assert [r.count_rentals for r in incremental.read_fact(spark, str(tmp_path / "fact")).collect()] == [21]

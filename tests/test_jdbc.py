@@ -1,17 +1,17 @@
 import pytest
 
-from dimforge.sources.jdbc import JdbcTarget, _identifier
+from dimforge.sources.jdbc import JdbcTarget, _identifier, _quoted
 
 
 def test_from_ini_and_password_hidden(tmp_path):
     # Made-up connection settings for the test; no database is contacted.
     ini = tmp_path / "database.ini"
     ini.write_text("[postgresql]\nhost = db.invalid\nport = 5432\nuser = etl\n"
-                   "password = not-a-real-secret\ndatabase = rental\n")
+                   "password = not-a-%real-secret\ndatabase = rental\n")
     t = JdbcTarget.from_ini(str(ini), "postgresql")
     assert t.url == "jdbc:postgresql://db.invalid:5432/rental"
-    assert t.options()["password"] == "not-a-real-secret"
-    assert "not-a-real-secret" not in repr(t)
+    assert t.options()["password"] == "not-a-%real-secret"
+    assert "not-a-%real-secret" not in repr(t)
     with pytest.raises(KeyError):
         JdbcTarget.from_ini(str(ini), "other")
 
@@ -27,3 +27,7 @@ def test_identifiers_are_plain():
     for bad in ("rentals; drop table x", "a b", "x.y.z", ""):
         with pytest.raises(ValueError):
             _identifier(bad)
+
+
+def test_table_names_keep_their_case():
+    assert _quoted("warehouse.factRental") == '"warehouse"."factRental"'

@@ -1,6 +1,9 @@
 import uuid
 
+import contextlib
+
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from dimforge.conf import new_scratch_dir
@@ -71,7 +74,7 @@ def test_failing_table_keeps_previous_rows_on_overwrite(spark, namespace):
     report = load.load_star(spark, fx.source(spark, {"staff": bad_staff}), ns,
                             mode=load.OVERWRITE, location=loc)
     assert outcome(report)["staff"] == (4, 1, False, 4)
-    assert ("1", "Ana Lee", "a@x.example") not in stored(spark, ns, "staff")
+    assert (1, "Ana Lee", None) not in stored(spark, ns, "staff")
     assert (1, "Ana Lee", "a@x.example") in stored(spark, ns, "staff")
 
 
@@ -139,9 +142,10 @@ def test_catalog_operations(spark, namespace):
             catalog.drop_schema(spark, name)
     with pytest.raises(ValueError):
         catalog.drop_schema(spark, "no_such_namespace_here")
-    with pytest.raises(Exception):
+    # Made-up hostile name: whatever becomes of it, it is a name and not a statement.
+    with contextlib.suppress(AnalysisException, ValueError):
         catalog.create_schema(spark, "x`; DROP NAMESPACE default; --")
-        raise RuntimeError("created")
+    assert "default" in {r.namespace for r in catalog.list_schemas(spark).collect()}
 
 
 def test_append_table_binds_by_position(spark, namespace):
@@ -168,3 +172,11 @@ def test_star_from_catalog_sources(spark, namespace):
         df.write.saveAsTable(catalog.quote(ns, name))
     star = RentalStar(SourceCatalog(spark, catalog.quote(ns)))
     assert {tuple(r) for r in star.fact_rental.collect()} == fx.EXPECTED_FACT
+
+
+def test_first_load_reports_no_clash_and_a_rerun_all(spark, namespace):
+    ns, loc = namespace
+    first = load.load_star(spark, fx.source(spark), ns, location=loc)
+    assert first.clashes.count() == 0
+    again = load.load_star(spark, fx.source(spark), ns, location=loc)
+    assert again.clashes.count() == sum(o.clash_rows for o in again.outcomes) > 0

@@ -1,5 +1,6 @@
 import datetime as dt
 
+from dimforge.plans.star import upsert_dim_customer
 from dimforge.plans import quality
 from dimforge.plans.star import STORE_BY_INVENTORY, RentalStar
 from tests import rental_fixture as fx
@@ -103,3 +104,17 @@ def test_profile_source_keys(spark):
     assert ("rentals", "customer_id", "null", 1) in got
     assert ("cities", "country_id", "orphan", 1) in got
     assert ("films", "language_id", "orphan", 1) in got
+
+
+def test_upsert_replaces_inserts_and_keeps_customers(spark):
+    # Accounts made up for the test.
+    stored = spark.createDataFrame([(1, "Old Name", "old@x.example"), (9, "Stays Here", None)],
+                                   "sk_customer long, name string, email string")
+    patrons = spark.createDataFrame(
+        [(1, "New", "Name", "new@x.example", 2), (1, "Mid", "Name", "mid@x.example", 1),
+         (2, "Ann", None, "ann@x.example", 1), (1, "New", "Name", "new@x.example", 2)],
+        "customer_id long, first_name string, last_name string, email string, last_update int")
+    expected = {(1, "New Name", "new@x.example"), (2, None, "ann@x.example")}
+    assert {tuple(r) for r in upsert_dim_customer(stored.limit(0), patrons).collect()} == expected
+    merged = [tuple(r) for r in upsert_dim_customer(stored, patrons).collect()]
+    assert set(merged) == expected | {(9, "Stays Here", None)} and len(merged) == 3
