@@ -1,48 +1,32 @@
-"""Incremental maintenance of the rental fact, for scheduled runs and streams.
-
-The maintained fact is a Parquet dataset partitioned by ``sk_date``.  A run
-(or a stream's micro-batch) computes the fact counts of its new rentals and
-merges them by the five keys into the day partitions those rentals touch:
-counts of an existing key are added, new keys inserted.  Only touched
-partitions are read and rewritten (dynamic partition overwrite), so a run
-costs in proportion to its rentals and the days they fall on, not to the
-whole fact.
-
-Idempotency: every rewritten partition carries the last run of each writer that
-it holds (``applied``), so that several writers can keep one fact, each with
-run numbers of its own.  A run that is repeated after a failure skips
-the partitions it already merged and merges the rest, so no count is added
-twice and none is lost.
-
-Scheduled runs read the rentals that arrived after a high-water mark: the
-position of the last processed row, as (file modification time, file name,
-row index in file).  Each run first records the range it is going to process,
-so a repeated run processes exactly the same rows.
+"""Incremental maintenance of the rental fact.
+
+A batch of newly arrived rentals is counted by the five keys and stored in a
+folder of its own, named by its writer and batch number.  Reading the fact adds
+up the counts of equal keys.  Counts add up in any order, so:
+
+* no earlier counts are ever rewritten, and a stop can't lose them;
+* a batch that is repeated after a failure replaces its own folder and nothing else;
+* several writers can add to one fact at the same time;
+* a batch costs in proportion to its rentals, however many days they fall on.
 """
 
 from __future__ import annotations
 
-import datetime
-from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from dimforge.conf import ensure_checkpoint_dir
 from dimforge.plans.star import FACT_KEYS, build_fact_rental
 
-STORE_COLUMNS = ["sk_customer", "sk_store", "sk_film", "sk_staff", "count_rentals",
-                 "applied", "sk_date"]
-STORE_SCHEMA = ("sk_customer bigint, sk_store bigint, sk_film bigint, sk_staff bigint, "
-                "count_rentals int, applied map<string, bigint>, sk_date date")
-FACT_COLUMNS = ["sk_customer", "sk_date", "sk_store", "sk_film", "sk_staff", "count_rentals"]
-STATE_SCHEMA = ("run bigint, phase string, hwm_time timestamp, hwm_file string, "
-                "hwm_row bigint, logged_at timestamp")
+STORE_SCHEMA = ("sk_customer bigint, sk_date date, sk_store bigint, sk_film bigint, "
+                "sk_staff bigint, count_rentals int")
 
 
-def _read_or_none(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+def read_or_none(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None where nothing is stored yet."""
     try:
         df = spark.read.schema(schema).parquet(path)
         df.schema  # resolves the path
@@ -53,78 +37,22 @@ def _read_or_none(spark: SparkSession, path: str, schema: str) -> DataFrame | No
         raise
 
 
-def _read_days(spark: SparkSession, fact_path: str, days: list) -> DataFrame | None:
-    """The stored rows of the given days only (None when none is stored yet).
-
-    A brace pattern over the day folders lists the table's top folder once and
-    then only the matching days, so a merge never lists the whole history.
-    """
-    pattern = f"{fact_path}/sk_date={{{','.join(d.isoformat() for d in days)}}}"
-    try:
-        df = spark.read.schema(STORE_SCHEMA).option("basePath", fact_path).parquet(pattern)
-        df.schema  # resolves the paths
-        return df
-    except AnalysisException as e:
-        if "PATH_NOT_FOUND" in (e.getCondition() or ""):
-            return None
-        raise
+def store_counts(counts: DataFrame, fact_path: str, writer: str, batch: int) -> None:
+    """Adds the counts of one batch to the fact; a repeated batch counts once."""
+    counts.select("sk_customer", "sk_date", "sk_store", "sk_film", "sk_staff", "count_rentals").write.mode(
+        "overwrite").parquet(f"{fact_path}/writer={writer}/batch={batch}")
 
 
 def read_fact(spark: SparkSession, fact_path: str) -> DataFrame:
-    """The maintained fact, in the rental fact's columns (empty if nothing is stored yet)."""
-    stored = _read_or_none(spark, fact_path, STORE_SCHEMA)
-    if stored is None:
-        return spark.createDataFrame([], STORE_SCHEMA).select(*FACT_COLUMNS)
-    return stored.select(*FACT_COLUMNS)
-
+    """The maintained fact, one row per key (empty if nothing is stored yet).
 
-def merge_fact_counts(spark: SparkSession, delta: DataFrame, fact_path: str, run: int,
-                      writer: str, rows_per_task: int = 2_000_000) -> int:
-    """Merges fact counts ``delta`` (the five keys and ``count_rentals``) into the
-    stored fact as run number ``run`` of ``writer``; returns the number of partitions rewritten.
-
-    The delta is checkpointed once, so listing the touched days and merging
-    read the same stored rows instead of computing the batch twice.  The list
-    of touched days is collected to pick partitions; it is bounded by the
-    calendar (one entry per day), not by the data volume.
+    A condition on ``sk_date`` or another key reaches the stored files.
     """
-    ensure_checkpoint_dir(spark)
-    delta = delta.checkpoint(eager=True)
-    days = [r.sk_date for r in delta.select("sk_date").distinct().collect()]
-    if not days:
-        return 0
-    stored = _read_days(spark, fact_path, days)
-    applied: dict = {}
-    if stored is not None:
-        applied = {r.sk_date: r.applied or {} for r in stored.where(F.col("sk_date").isin(days))
-                   .groupBy("sk_date").agg(F.first("applied").alias("applied")).collect()}
-    todo = [d for d in days if applied.get(d, {}).get(writer, 0) < run]
-    if not todo:
-        return 0
-    fresh = delta.where(F.col("sk_date").isin(todo)).select(*FACT_KEYS, "count_rentals")
-    parts, rows = fresh, fresh.count()
-    if stored is not None:
-        old = stored.where(F.col("sk_date").isin(todo))
-        parts = parts.unionByName(old.select(*FACT_KEYS, "count_rentals"))
-        rows += old.count()
-    # Output layout: each task writes at most about ``rows_per_task`` rows,
-    # and a day is spread over as many hash buckets as that needs, so a busy
-    # day never lands in one task while a small batch still writes in parallel
-    # (not one task writing every day folder in turn).
-    tasks = max(1, -(-rows // rows_per_task))
-    buckets = max(1, -(-tasks // len(todo)))
-    width = max(tasks, min(len(todo), spark.sparkContext.defaultParallelism))
-    marks = spark.createDataFrame([(d, {**applied.get(d, {}), writer: run}) for d in todo],
-                                  "sk_date date, applied map<string, bigint>")
-    merged = (parts.groupBy(*FACT_KEYS)
-              .agg(F.sum("count_rentals").cast("int").alias("count_rentals"))
-              .join(marks, "sk_date")
-              .select(*STORE_COLUMNS)
-              .repartition(width, "sk_date",
-                           F.pmod(F.xxhash64(*FACT_KEYS), F.lit(buckets))))
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("sk_date").parquet(fact_path))
-    return len(todo)
+    stored = read_or_none(spark, fact_path, STORE_SCHEMA)
+    if stored is None:
+        return spark.createDataFrame([], STORE_SCHEMA)
+    return stored.groupBy(*FACT_KEYS).agg(F.sum("count_rentals").cast("int").alias("count_rentals")).select(
+        "sk_customer", "sk_date", "sk_store", "sk_film", "sk_staff", "count_rentals")
 
 
 @dataclass
@@ -144,92 +72,6 @@ class Dimensions:
     def materialized(self) -> "Dimensions":
         """The same lookups checkpointed, so every batch reuses them without
         rebuilding them from the sources."""
+        ensure_checkpoint_dir(self.inventory.sparkSession)
         return Dimensions(*(df.checkpoint(eager=True) for df in
                             (self.inventory, self.dim_film, self.dim_staff, self.dim_store)))
-
-
-@dataclass
-class RunResult:
-    """The run number a call processed (the last committed one when nothing
-    was new) and how many day partitions it rewrote."""
-
-    run: int
-    partitions: int
-
-
-class _State:
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-
-    def rows(self) -> list:
-        df = _read_or_none(self.spark, self.path, STATE_SCHEMA)
-        return [] if df is None else df.orderBy("run", "logged_at").collect()
-
-    def record(self, run: int, phase: str, hwm) -> None:
-        self.spark.createDataFrame(
-            [(run, phase, hwm[0], hwm[1], hwm[2], datetime.datetime.now())], STATE_SCHEMA
-        ).coalesce(1).write.mode("append").parquet(self.path)
-
-
-def _positioned(spark: SparkSession, landing: str) -> DataFrame:
-    return spark.read.parquet(landing).select(
-        "*",
-        F.col("_metadata.file_modification_time").alias("__t"),
-        F.col("_metadata.file_name").alias("__f"),
-        F.col("_metadata.row_index").alias("__r"))
-
-
-# Both bounds lead with a condition on the file's modification time alone:
-# Spark prunes whole files with conditions on per-file metadata, so a run
-# opens only the files of its own range, not the landing folder's history.
-
-def _after(hwm) -> F.Column:
-    if hwm is None or hwm[0] is None:
-        return F.lit(True)
-    t, f, r = F.lit(hwm[0]), F.lit(hwm[1]), F.lit(hwm[2])
-    return (F.col("__t") >= t) & (
-        (F.col("__t") > t) | ((F.col("__t") == t) & (F.col("__f") > f))
-        | ((F.col("__t") == t) & (F.col("__f") == f) & (F.col("__r") > r)))
-
-
-def _up_to(hwm) -> F.Column:
-    t, f, r = F.lit(hwm[0]), F.lit(hwm[1]), F.lit(hwm[2])
-    return (F.col("__t") <= t) & (
-        (F.col("__t") < t) | ((F.col("__t") == t) & (F.col("__f") < f))
-        | ((F.col("__t") == t) & (F.col("__f") == f) & (F.col("__r") <= r)))
-
-
-def load_new_rentals(spark: SparkSession, landing: str, fact_path: str, state_path: str,
-                     dims: Dimensions,
-                     on_merged: Callable[[int], None] | None = None) -> RunResult:
-    """One scheduled run: merges the rentals that arrived in ``landing`` after
-    the last run's high-water mark into the fact at ``fact_path``.
-
-    ``state_path`` holds the run log.  ``on_merged`` is called with the run
-    number after the merge and before the run is committed.
-    """
-    state = _State(spark, state_path)
-    log = state.rows()
-    committed = [r for r in log if r.phase == "committed"]
-    last = committed[-1] if committed else None
-    start = (last.hwm_time, last.hwm_file, last.hwm_row) if last else None
-    run = (last.run if last else 0) + 1
-    planned = [r for r in log if r.phase == "planned" and r.run == run]
-    rows = _positioned(spark, landing).where(_after(start))
-    if planned:
-        p = planned[-1]
-        end = (p.hwm_time, p.hwm_file, p.hwm_row)
-    else:
-        top = rows.agg(F.max(F.struct("__t", "__f", "__r")).alias("m")).first().m
-        if top is None:
-            return RunResult(run - 1, 0)
-        end = (top["__t"], top["__f"], top["__r"])
-        state.record(run, "planned", end)
-    batch = rows.where(_up_to(end)).drop("__t", "__f", "__r")
-    n_parts = merge_fact_counts(spark, dims.fact_of(batch), fact_path, run,
-                                writer=f"runs {state_path}")
-    if on_merged:
-        on_merged(run)
-    state.record(run, "committed", end)
-    return RunResult(run, n_parts)

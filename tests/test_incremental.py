@@ -1,5 +1,9 @@
 import datetime as dt
-import time
+import os
+from pathlib import Path
+
+import pytest
+from pyspark.errors import StreamingQueryException
 
 from dimforge.conf import new_scratch_dir
 from dimforge.plans import incremental
@@ -7,6 +11,12 @@ from dimforge.plans.star import RentalStar
 from dimforge.streaming import rental_stream
 from tests import rental_fixture as fx
 
+COUNTS = incremental.STORE_SCHEMA
+DAY = dt.date(2021, 1, 1)
+
+# Made-up late row: recorded after the others but for an old day.
+LATE = (11, fx.ts("2005-03-31 08:00:00"), 1, 1, 1)
+
 
 def dims_of(spark, src):
     star = RentalStar(src)
@@ -17,112 +27,98 @@ def dims_of(spark, src):
 def land(spark, landing, rows):
     spark.createDataFrame(rows, fx.SCHEMAS["rentals"]).coalesce(1).write.mode("append").parquet(
         landing)
-    time.sleep(1.1)
 
 
-def as_set(df):
-    return {tuple(r) for r in df.collect()}
+def run(spark, work, dims, progress="progress", **options):
+    rentals = rental_stream.rental_stream(spark, f"{work}/landing", fx.SCHEMAS["rentals"])
+    rental_stream.start_fact_stream(
+        spark, rentals, dims, f"{work}/fact", f"{work}/{progress}", **options).awaitTermination()
 
 
-# Made-up late row: recorded after the others but for an old day.
-LATE = (11, fx.ts("2005-03-31 08:00:00"), 1, 1, 1)
+def fact_with(late_rows):
+    """The fixture's fact with so many late rows more."""
+    key = (1, fx.D31, 10, 1, 1)
+    return {r for r in fx.EXPECTED_FACT if r[:5] != key} | {(*key, 2 + late_rows)}
 
 
-def test_incremental_runs_equal_full_build_and_rerun_is_idempotent(spark):
-    work = new_scratch_dir(spark, "test-incremental")
-    src = fx.source(spark)
-    dims = dims_of(spark, src)
-    slices = [fx.ROWS["rentals"][:3], fx.ROWS["rentals"][3:], [LATE, LATE]]
+def as_set(df):
+    rows = [tuple(r) for r in df.collect()]
+    assert len(rows) == len(set(rows))
+    return set(rows)
 
-    class Boom(Exception):
-        pass
 
-    def boom(run):
-        raise Boom()
+def stop(batch):
+    raise RuntimeError("made-up failure")
 
-    for i, part in enumerate(slices):
+
+def test_runs_equal_a_full_build_when_one_stops_after_storing(spark):
+    work = new_scratch_dir(spark, "test-incremental")
+    dims = dims_of(spark, fx.source(spark))
+    for i, part in enumerate([fx.ROWS["rentals"][:3], fx.ROWS["rentals"][3:], [LATE, LATE]]):
         land(spark, f"{work}/landing", part)
         if i == 1:
-            try:
-                incremental.load_new_rentals(spark, f"{work}/landing", f"{work}/fact",
-                                             f"{work}/state", dims, on_merged=boom)
-            except Boom:
-                pass
-        incremental.load_new_rentals(spark, f"{work}/landing", f"{work}/fact", f"{work}/state",
-                                     dims)
-    again = incremental.load_new_rentals(spark, f"{work}/landing", f"{work}/fact",
-                                         f"{work}/state", dims)
-    assert again.partitions == 0
-    expected = {r for r in fx.EXPECTED_FACT if r[:5] != (1, fx.D31, 10, 1, 1)} | {
-        (1, fx.D31, 10, 1, 1, 4)}
-    assert as_set(incremental.read_fact(spark, f"{work}/fact")) == expected
-
-
-def test_merge_adds_counts_and_inserts_keys(spark):
+            with pytest.raises(StreamingQueryException):
+                run(spark, work, dims, on_stored=stop)
+        run(spark, work, dims)
+    run(spark, work, dims)
+    assert as_set(incremental.read_fact(spark, f"{work}/fact")) == fact_with(2)
+
+
+def test_a_run_that_stops_before_storing_keeps_earlier_counts(spark, monkeypatch):
+    work = new_scratch_dir(spark, "test-stop")
+    dims = dims_of(spark, fx.source(spark))
+    land(spark, f"{work}/landing", fx.ROWS["rentals"])
+    run(spark, work, dims)
+    land(spark, f"{work}/landing", [LATE])
+    with monkeypatch.context() as patch:
+        patch.setattr(rental_stream, "store_counts", lambda *_: stop(1))
+        with pytest.raises(StreamingQueryException):
+            run(spark, work, dims)
+    assert as_set(incremental.read_fact(spark, f"{work}/fact")) == fact_with(0)
+    run(spark, work, dims)
+    assert as_set(incremental.read_fact(spark, f"{work}/fact")) == fact_with(1)
+
+
+def test_a_file_with_an_old_time_that_lands_late_is_read(spark):
+    work = new_scratch_dir(spark, "test-old-file")
+    dims = dims_of(spark, fx.source(spark))
+    land(spark, f"{work}/landing", fx.ROWS["rentals"])
+    run(spark, work, dims)
+    landing = Path(work.removeprefix("file:")) / "landing"
+    known = set(landing.glob("*.parquet"))
+    land(spark, f"{work}/landing", [LATE])
+    (late,) = set(landing.glob("*.parquet")) - known
+    os.utime(late, (1_000_000_000, 1_000_000_000))
+    run(spark, work, dims)
+    assert as_set(incremental.read_fact(spark, f"{work}/fact")) == fact_with(1)
+
+
+def test_a_new_checkpoint_adds_to_the_counts_of_another(spark):
+    work = new_scratch_dir(spark, "test-writers")
+    dims = dims_of(spark, fx.source(spark))
+    land(spark, f"{work}/landing", [LATE])
+    run(spark, work, dims)
+    run(spark, work, dims, progress="other")
+    assert [r.count_rentals for r in incremental.read_fact(spark, f"{work}/fact").collect()] == [2]
+
+
+def test_counts_of_equal_keys_add_up_and_a_repeated_batch_counts_once(spark):
     work = new_scratch_dir(spark, "test-merge")
-    d = dt.date(2021, 1, 1)
-    schema = "sk_customer bigint, sk_date date, sk_store bigint, sk_film bigint, " \
-             "sk_staff bigint, count_rentals int"
-    first = spark.createDataFrame([(1, d, 1, 1, 1, 2)], schema)
-    second = spark.createDataFrame([(1, d, 1, 1, 1, 3), (2, d, 1, 1, 1, 1)], schema)
-    incremental.merge_fact_counts(spark, first, f"{work}/fact", 1, "one")
-    incremental.merge_fact_counts(spark, second, f"{work}/fact", 2, "one")
-    incremental.merge_fact_counts(spark, second, f"{work}/fact", 2, "one")
+    first = spark.createDataFrame([(1, DAY, 1, 1, 1, 2)], COUNTS)
+    second = spark.createDataFrame([(1, DAY, 1, 1, 1, 3), (2, DAY, 1, 1, 1, 1)], COUNTS)
+    assert as_set(incremental.read_fact(spark, f"{work}/fact")) == set()
+    for counts, writer, batch in ((first, "one", 5), (second, "two", 1), (second, "two", 1)):
+        incremental.store_counts(counts, f"{work}/fact", writer, batch)
     assert as_set(incremental.read_fact(spark, f"{work}/fact")) == {
-        (1, d, 1, 1, 1, 5), (2, d, 1, 1, 1, 1)}
-
-
-def test_streams_survive_restart(spark):
-    work = new_scratch_dir(spark, "test-stream")
-    src = fx.source(spark)
-    dims = dims_of(spark, src)
-    landing = f"{work}/landing"
-    land(spark, landing, fx.ROWS["rentals"][:4])
-    schema = spark.read.parquet(landing).schema
-    for rest in (fx.ROWS["rentals"][4:] + [LATE], None):
-        rental_stream.start_fact_stream(
-            spark, rental_stream.rental_stream(spark, landing, schema), dims, f"{work}/fact",
-            f"{work}/cp-fact").awaitTermination()
+        (1, DAY, 1, 1, 1, 5), (2, DAY, 1, 1, 1, 1)}
+
+
+def test_date_stream_adds_each_day_once(spark):
+    work = new_scratch_dir(spark, "test-days")
+    for rows in (fx.ROWS["rentals"][:4], fx.ROWS["rentals"][4:] + [LATE]):
+        land(spark, f"{work}/landing", rows)
         rental_stream.start_dim_date_stream(
-            spark, rental_stream.rental_stream(spark, landing, schema), f"{work}/dim",
-            f"{work}/cp-dim").awaitTermination()
-        if rest:
-            land(spark, landing, rest)
-    expected = {r for r in fx.EXPECTED_FACT if r[:5] != (1, fx.D31, 10, 1, 1)} | {
-        (1, fx.D31, 10, 1, 1, 3)}
-    assert as_set(incremental.read_fact(spark, f"{work}/fact")) == expected
+            spark, rental_stream.rental_stream(spark, f"{work}/landing", fx.SCHEMAS["rentals"]),
+            f"{work}/dim", f"{work}/progress").awaitTermination()
     assert as_set(rental_stream.read_dim_date(spark, f"{work}/dim")) == {
         (fx.D31, 1, 2005, 3, 31), (fx.D01, 2, 2005, 4, 1), (fx.D03, 2, 2005, 4, 3)}
-
-
-def test_high_water_mark_prunes_processed_files(spark):
-    work = new_scratch_dir(spark, "test-hwm")
-    landing = f"{work}/landing"
-    for part in (fx.ROWS["rentals"][:3], fx.ROWS["rentals"][3:6], fx.ROWS["rentals"][6:]):
-        land(spark, landing, part)
-    pos = incremental._positioned(spark, landing)
-    marks = sorted(pos.select("__t", "__f", "__r").collect())
-    hwm = tuple(marks[4])
-    q = pos.where(incremental._after(hwm)).select("rental_date")
-    assert q.count() == len(fx.ROWS["rentals"]) - 5
-
-    def files_read(node):
-        m = node.metrics()
-        own = m.apply("numFiles").value() if m.contains("numFiles") else 0
-        it = node.children().iterator()
-        while it.hasNext():
-            own += files_read(it.next())
-        return own
-
-    q.collect()
-    # The mark lies in the second file: the first file is never opened.
-    assert files_read(q._jdf.queryExecution().executedPlan()) == 2
-
-
-def test_writers_with_overlapping_run_numbers_keep_each_others_counts(spark, tmp_path):
-    counts = spark.createDataFrame(
-        [(1, dt.date(2024, 5, 1), 2, 3, 4, 7)],
-        "sk_customer long, sk_date date, sk_store long, sk_film long, sk_staff long, count_rentals int")
-    for writer, run in (("one", 5), ("two", 1), ("one", 5), ("two", 1), ("two", 2)):
-        incremental.merge_fact_counts(spark, counts, str(tmp_path / "fact"), run, writer)
-    assert [r.count_rentals for r in incremental.read_fact(spark, str(tmp_path / "fact")).collect()] == [21]
