@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dimforge import functions as fn
 from dimforge.operators import aggregates, checks, joins
 from dimforge.operators.steps import apply_step
-from dimforge.plans import quality, reports, returns
+from dimforge.plans import arrivals, quality, reports, returns
 from dimforge.plans.star import STORE_BY_INVENTORY, RentalStar, build_dim_film
 from dimforge.plans.star import upsert_dim_customer as merge_customers
 from dimforge.sources.files import RENTAL_SOURCE_COLUMNS, SourceFolder
@@ -189,13 +189,13 @@ def resolve_star_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 def rentals_by_store_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly rental totals per store."""
     star = _star(spark, source_dir)
-    return reports.rentals_by_store_month(star.fact_rental, star.dim_date)
+    return reports.rentals_by_store_month(star.fact_rental)
 
 
 def rentals_by_country_quarter(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rental totals per store country and calendar quarter."""
     star = _star(spark, source_dir)
-    return reports.rentals_by_country_quarter(star.fact_rental, star.dim_store, star.dim_date)
+    return reports.rentals_by_country_quarter(star.fact_rental, star.dim_store)
 
 
 def rentals_by_language_rating(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -236,7 +236,7 @@ def namesake_store_matches(spark: SparkSession, source_dir: str) -> DataFrame:
 def approx_distinct_renters_by_store_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct renters per store and month."""
     star = _star(spark, source_dir)
-    return reports.approx_distinct_renters_by_store_month(star.fact_rental, star.dim_date)
+    return reports.approx_distinct_renters_by_store_month(star.fact_rental)
 
 
 def patrons_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -248,6 +248,19 @@ def patrons_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
                                       src.table("countries", ["country_id", "country"]))
 
 
+def customer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers by month of first rental who rent again in later months."""
+    return reports.customer_retention(_star(spark, source_dir).fact_rental)
+
+
+def rentals_late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rentals that arrive more than a day late, per month of arrival."""
+    src = _src(spark, source_dir)
+    return arrivals.rentals_late_arrivals(
+        src.table("rentals", ["rental_id", "rental_date", "last_update"]),
+        src.table("rental_arrivals", ["rental_id", "arrived_at"]))
+
+
 def overdue_returns_by_store_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Late and outstanding returns per store and month, over current rental versions."""
     src = _src(spark, source_dir)

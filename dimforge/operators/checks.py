@@ -189,28 +189,31 @@ def row_failure(df: DataFrame, spec: TableSpec) -> Column:
 
 
 def table_check_summary(df: DataFrame, spec: TableSpec, stored: DataFrame | None = None,
-                        references: Mapping[str, tuple[DataFrame, str]] | None = None,
+                        orphans: Mapping[str, DataFrame] | None = None,
                         enforce_references: bool = True) -> DataFrame:
     """One row for a built table: rows_built, bad_rows, clash_rows, orphan_rows.
 
     A row is bad when a required column is NULL, text is over its limit, its
     key is NULL or repeated or (with ``stored``) already stored, or (with
-    ``references`` and ``enforce_references``) one of its keys has no
-    dimension row.  ``clash_rows`` counts rows whose key is already stored;
-    ``orphan_rows`` counts rows carrying an orphan key, enforced or not.
+    ``enforce_references``) one of its keys has no dimension row.
+    ``clash_rows`` counts rows whose key is already stored; ``orphan_rows``
+    counts rows carrying an orphan key, enforced or not.
+
+    ``orphans`` maps a column to its orphan keys (``key_value``) as
+    ``check_foreign_keys`` finds them.  Columns without any are left out, so
+    rows are joined only where there is something to count.
     """
     fail = row_failure(df, spec)
     key = key_column(df, spec)
     orphan = F.lit(False)
     work = df
-    if references:
+    if orphans:
         flags = []
-        for i, (col, (dim, dim_key)) in enumerate(references.items()):
-            flag = f"__known_{i}"
-            keys = dim.select(F.col(dim_key).alias(f"__dkey_{i}")).distinct().withColumn(
-                flag, F.lit(True))
-            work = work.join(keys, work[col] == keys[f"__dkey_{i}"], "left")
-            flags.append(F.col(col).isNotNull() & F.col(flag).isNull())
+        for i, (col, keys) in enumerate(orphans.items()):
+            flag = f"__orphan_{i}"
+            work = work.join(keys.select(F.col("key_value").alias(flag)),
+                             key_text(F.col(col)) == F.col(flag), "left")
+            flags.append(F.col(flag).isNotNull())
         orphan = _any(flags)
     if enforce_references:
         fail = fail | orphan

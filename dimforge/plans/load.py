@@ -190,7 +190,17 @@ def _check_and_write(spark, namespace, built, specs, pending, outcomes, staging,
         return {col: (bound[dim], key_column(bound[dim], by_name[dim]))
                 for col, dim in spec.foreign_keys.items() if dim in bound}
 
-    clash_frames, orphan_frames, summaries = [], [], []
+    # The violation reports outlive the staging folder: they are written once
+    # to a report folder of their own, before this load's rows could clash with
+    # themselves.
+    kept = Staging(spark, "load-report")
+    orphan_frames = [check_foreign_keys(staged[s.name], references(s)).select(
+        F.lit(s.name).alias("table_name"), "*") for s in pending if references(s)]
+    orphans = kept.stage(_union_all(orphan_frames), "orphans") if orphan_frames else None
+    # At most one row per declared foreign key.
+    orphaned = orphans.select("table_name", "column_name").distinct().collect() if orphan_frames else []
+
+    clash_frames, summaries = [], []
     for spec in pending:
         df = staged[spec.name]
         stored = None
@@ -201,11 +211,10 @@ def _check_and_write(spark, namespace, built, specs, pending, outcomes, staging,
                                 .join(stored.select(F.col(spec.primary_key).cast("string")
                                                     .alias("key_value")).distinct(),
                                       "key_value", "left_semi"))
-        refs = references(spec) if spec.foreign_keys else None
-        if refs:
-            orphan_frames.append(check_foreign_keys(df, refs).select(
-                F.lit(spec.name).alias("table_name"), "*"))
-        summaries.append(table_check_summary(df, spec, stored, refs, enforce_foreign_keys)
+        keys = {o.column_name: orphans.where((F.col("table_name") == o.table_name)
+                                             & (F.col("column_name") == o.column_name))
+                for o in orphaned if o.table_name == spec.name}
+        summaries.append(table_check_summary(df, spec, stored, keys, enforce_foreign_keys)
                          .select(F.lit(spec.name).alias("table_name"), "*"))
     # All summaries in one job, and the target row counts in another.
     checked = {r.table_name: r for r in _union_all(summaries).collect()} if summaries else {}
@@ -215,12 +224,7 @@ def _check_and_write(spark, namespace, built, specs, pending, outcomes, staging,
         outcomes[spec.name] = TableOutcome(spec.name, r.rows_built, r.bad_rows, r.clash_rows,
                                            r.orphan_rows, False, before[spec.name])
 
-    # The violation reports outlive the staging folder: they are written once
-    # to a report folder of their own, before this load's rows could clash with
-    # themselves.
-    kept = Staging(spark, "load-report")
     clashes = kept.stage(_union_all(clash_frames), "clashes") if clash_frames else None
-    orphans = kept.stage(_union_all(orphan_frames), "orphans") if orphan_frames else None
 
     stop_all = any(outcomes[s.name].clash_rows > 0 for s in pending)
     for spec in specs:

@@ -10,9 +10,10 @@ row of a key joins the same dimension rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dimforge.functions import date_parts
 from dimforge.operators.aggregates import top_k_with_ties
 from dimforge.operators.joins import flatten, Lookup
 
@@ -21,20 +22,23 @@ def _total(fact: DataFrame, *keys: str) -> DataFrame:
     return fact.groupBy(*keys).agg(F.sum("count_rentals").cast("bigint").alias("rentals"))
 
 
-def rentals_by_store_month(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
+def _parts(*names: str) -> list[Column]:
+    """Parts of a fact row's day; the date dimension holds the same for each day."""
+    parts = date_parts("sk_date")
+    return [parts[name].alias(name) for name in names]
+
+
+def rentals_by_store_month(fact: DataFrame) -> DataFrame:
     """Monthly rental totals per store."""
-    per_day = _total(fact, "sk_store", "sk_date")
-    dated = per_day.join(dim_date.select("sk_date", "year", "month"), "sk_date")
-    return dated.groupBy("sk_store", "year", "month").agg(
-        F.sum("rentals").cast("bigint").alias("rentals"))
+    return fact.groupBy("sk_store", *_parts("year", "month")).agg(
+        F.sum("count_rentals").cast("bigint").alias("rentals"))
 
 
-def rentals_by_country_quarter(fact: DataFrame, dim_store: DataFrame,
-                               dim_date: DataFrame) -> DataFrame:
+def rentals_by_country_quarter(fact: DataFrame, dim_store: DataFrame) -> DataFrame:
     """Rental totals per store country (as stored) and calendar quarter."""
-    per_day = _total(fact, "sk_store", "sk_date")
-    placed = (per_day.join(dim_store.select("sk_store", "country"), "sk_store")
-              .join(dim_date.select("sk_date", "year", "quarter"), "sk_date"))
+    per_quarter = fact.groupBy("sk_store", *_parts("year", "quarter")).agg(
+        F.sum("count_rentals").alias("rentals"))
+    placed = per_quarter.join(dim_store.select("sk_store", "country"), "sk_store")
     return placed.groupBy("country", "year", "quarter").agg(
         F.sum("rentals").cast("bigint").alias("rentals"))
 
@@ -92,8 +96,7 @@ def namesake_store_matches(fact: DataFrame, stores: DataFrame, dim_staff: DataFr
         "sk_staff", "sk_store", "name", "rentals")
 
 
-def approx_distinct_renters_by_store_month(fact: DataFrame, dim_date: DataFrame,
-                                           lg_config_k: int = 14) -> DataFrame:
+def approx_distinct_renters_by_store_month(fact: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Estimated distinct renters per store and month, from HLL sketches.
 
     Each group keeps a DataSketches HLL sketch: exact hashed entries while the
@@ -103,13 +106,32 @@ def approx_distinct_renters_by_store_month(fact: DataFrame, dim_date: DataFrame,
     merged across partitions before the final estimate.  The set of groups is
     exact.
     """
-    dated = fact.select("sk_store", "sk_date", "sk_customer").join(
-        dim_date.select("sk_date", "year", "month"), "sk_date")
-    return dated.groupBy("sk_store", "year", "month").agg(
+    return fact.groupBy("sk_store", *_parts("year", "month")).agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("sk_customer", lg_config_k))
         .cast("double").alias("renters"))
 
 
+def customer_retention(fact: DataFrame) -> DataFrame:
+    """How many customers who first rented in one month rent again in later ones.
+
+    One row per month of first rental and number of months since, where at
+    least one customer rented.  A customer's rentals shrink to its set of
+    months before the shuffle, so a customer with very many costs no more.
+    """
+    months = fact.groupBy("sk_customer").agg(
+        F.collect_set(F.trunc("sk_date", "month")).alias("months"))
+    cohort = F.array_min("months")
+    active = months.select(cohort.alias("cohort_month"), F.explode("months").alias("month"))
+    since = F.months_between("month", "cohort_month").cast("int")
+    counts = active.groupBy("cohort_month", since.alias("months_since")).agg(
+        F.count("*").alias("customers"))
+    # All of a cohort rent in its first month.
+    whole = F.max(F.when(F.col("months_since") == 0, F.col("customers"))).over(
+        Window.partitionBy("cohort_month"))
+    return counts.withColumn("cohort_customers", whole).withColumn(
+        "share", F.col("customers") / F.col("cohort_customers"))
+
+
 def patrons_by_country(patrons: DataFrame, addresses: DataFrame, cities: DataFrame,
                        countries: DataFrame) -> DataFrame:
     """Distinct renter accounts per country of their address.

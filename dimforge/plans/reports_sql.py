@@ -71,3 +71,14 @@ EXACT_DISTINCT_RENTERS_BY_STORE_MONTH_SQL = star_query("""
 SELECT f.sk_store, d.year, d.month, CAST(count(DISTINCT f.sk_customer) AS DOUBLE) AS renters
 FROM fact_rental f JOIN dim_date d ON d.sk_date = f.sk_date
 GROUP BY 1, 2, 3""")
+
+CUSTOMER_RETENTION_SQL = star_query("""
+SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INT) AS months_since,
+       count(*) AS customers, any_value(cohort_customers) AS cohort_customers,
+       count(*) / any_value(cohort_customers) AS share
+FROM (SELECT *, count(DISTINCT sk_customer) OVER (PARTITION BY cohort_month) AS cohort_customers
+      FROM (SELECT DISTINCT sk_customer, CAST(date_trunc('month', sk_date) AS DATE) AS month,
+                   CAST(date_trunc('month', min(sk_date) OVER (PARTITION BY sk_customer)) AS DATE)
+                     AS cohort_month
+            FROM fact_rental))
+GROUP BY 1, 2""")

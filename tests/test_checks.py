@@ -62,8 +62,11 @@ def test_fact_summary_with_references(spark):
     days = spark.createDataFrame([(d,)], "k date")
     refs = {"sk_customer": (one, "k"), "sk_date": (days, "k"), "sk_store": (one, "k"),
             "sk_film": (one, "k"), "sk_staff": (one, "k")}
-    loose = checks.table_check_summary(fact, FACT_RENTAL, None, refs, False).first()
-    strict = checks.table_check_summary(fact, FACT_RENTAL, None, refs, True).first()
+    found = checks.check_foreign_keys(fact, refs)
+    orphans = {r.column_name: found.where(found.column_name == r.column_name)
+               for r in found.select("column_name").distinct().collect()}
+    loose = checks.table_check_summary(fact, FACT_RENTAL, None, orphans, False).first()
+    strict = checks.table_check_summary(fact, FACT_RENTAL, None, orphans, True).first()
     assert (loose.bad_rows, loose.orphan_rows) == (1, 1)
     assert (strict.bad_rows, strict.orphan_rows) == (2, 1)
 

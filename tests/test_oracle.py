@@ -7,10 +7,10 @@ import duckdb
 import pytest
 
 from dimforge import jobs, jobs_sql
-from dimforge.plans import quality_sql, reports_sql, returns_sql, star_sql
+from dimforge.plans import arrivals_sql, quality_sql, reports_sql, returns_sql, star_sql
 
 SOURCES = ["rentals", "patrons", "staff", "stores", "addresses", "films", "inventory", "cities",
-           "countries", "languages"]
+           "countries", "languages", "rental_arrivals"]
 
 CASES = {
     "scan_table": (jobs.scan_table, jobs_sql.SCAN_TABLE_SQL),
@@ -51,6 +51,8 @@ CASES = {
     "namesake_store_matches": (jobs.namesake_store_matches,
                                reports_sql.NAMESAKE_STORE_MATCHES_SQL),
     "patrons_by_country": (jobs.patrons_by_country, reports_sql.PATRONS_BY_COUNTRY_SQL),
+    "customer_retention": (jobs.customer_retention, reports_sql.CUSTOMER_RETENTION_SQL),
+    "rentals_late_arrivals": (jobs.rentals_late_arrivals, arrivals_sql.RENTALS_LATE_ARRIVALS_SQL),
     "overdue_returns_by_store_month": (jobs.overdue_returns_by_store_month,
                                        returns_sql.OVERDUE_RETURNS_BY_STORE_MONTH_SQL),
     "check_not_null": (jobs.check_not_null, jobs_sql.CHECK_NOT_NULL_SQL),

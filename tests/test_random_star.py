@@ -100,9 +100,9 @@ def test_reports(world):
     src, con = world
     star = RentalStar(src)
     fact = star.fact_rental
-    compare(reports.rentals_by_store_month(fact, star.dim_date), con,
+    compare(reports.rentals_by_store_month(fact), con,
             reports_sql.RENTALS_BY_STORE_MONTH_SQL)
-    compare(reports.rentals_by_country_quarter(fact, star.dim_store, star.dim_date), con,
+    compare(reports.rentals_by_country_quarter(fact, star.dim_store), con,
             reports_sql.RENTALS_BY_COUNTRY_QUARTER_SQL)
     compare(reports.rentals_by_language_rating(fact, star.dim_film), con,
             reports_sql.RENTALS_BY_LANGUAGE_RATING_SQL)
