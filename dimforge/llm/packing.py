@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from dimforge.llm.common import documents, staging
 from dimforge.llm.tokens import (
-    encode_byte_level, read_tokenizer, slices, tokenizer_path, word_ids,
+    byte_level_ids, encode_byte_level, read_tokenizer, slices, tokenizer_path,
 )
 
 CAPACITY = 1024
@@ -44,7 +44,7 @@ def cut(docs: DataFrame, tokenizer_json: str, end_id: int = END_ID, capacity: in
     schema = PIECES + (", ids binary" if with_ids else "")
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = word_ids(tokenizer_json)
+        table = byte_level_ids(tokenizer_json)
         for part in (p for b in batches for p in slices(b, "text")):
             rows = []
             for doc_id, ids in zip(part.column("doc_id").to_pylist(),

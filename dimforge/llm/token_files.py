@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from dimforge.llm.common import documents, staging
 from dimforge.llm.tokens import (
-    encode_byte_level, read_tokenizer, slices, tokenizer_path, word_ids,
+    byte_level_ids, encode_byte_level, read_tokenizer, slices, tokenizer_path,
 )
 
 END_ID = 2
@@ -79,7 +79,7 @@ def encode(docs: DataFrame, tokenizer_json: str, end_id: int = END_ID) -> DataFr
     schema = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("ids", pa.binary())])
 
     def rows(part: pa.RecordBatch) -> Iterator[tuple]:
-        encoded = encode_byte_level(word_ids(tokenizer_json), part.column("text"))
+        encoded = encode_byte_level(byte_level_ids(tokenizer_json), part.column("text"))
         for doc_id, ids in zip(part.column("doc_id").to_pylist(), encoded):
             yield doc_id, len(ids) + 1, np.append(ids, np.uint32(end_id)).astype(kind).tobytes()
 

@@ -22,6 +22,8 @@ os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 # Pieces whose ids a Python worker keeps between batches.  A full table keeps
 # those that came back, which costs time and changes no id.
 KNOWN_PIECES = 1_000_000
+# Words that a byte-level tokenizer gets as one text.
+WORDS_IN_RUN = 1 << 14
 
 
 def pieces_of(word: str) -> list[str]:
@@ -66,6 +68,14 @@ class WordIds:
         lengths = np.fromiter(map(len, ids), np.int64, len(ids))
         return np.fromiter(chain.from_iterable(ids), np.uint32, int(lengths.sum())), lengths
 
+    def cut(self, word: str) -> list[str]:
+        """The parts of a word that the table keeps."""
+        return pieces_of(word)
+
+    def encode_new(self, pieces: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """The pieces in the order of their ids, the ids, and how many each has."""
+        return pieces, *self.encode(pieces)
+
     def _learn(self, pieces: list[str]) -> None:
         new = [p for p in pieces if p not in self.known]
         if new and len(self.known) + len(new) > KNOWN_PIECES:
@@ -74,25 +84,61 @@ class WordIds:
             self.ids, upto = ids_by_position(at, np.arange(len(at) + 1), self.ids, self.ends)
             self.ends, self.known = upto, {p: i for i, p in enumerate(back)}
         if new:
-            ids, lengths = self.encode(new)
+            new, ids, lengths = self.encode_new(new)
             self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
             self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths)])
             self.ids = np.concatenate([self.ids, ids])
 
     def table(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of distinct words, one after the other, and where they end, from 0 on."""
-        pieces = [pieces_of(w) if w not in self.known else [w] for w in words]
+        pieces = [self.cut(w) if w not in self.known else [w] for w in words]
         self._learn(list(dict.fromkeys(chain.from_iterable(pieces))))
         codes = np.fromiter(map(self.known.__getitem__, chain.from_iterable(pieces)), np.int64)
         upto = np.concatenate([[0], np.cumsum(np.fromiter(map(len, pieces), np.int64, len(pieces)))])
         return ids_by_position(codes, upto, self.ids, self.ends)
 
 
+class ByteLevelIds(WordIds):
+    """Ids of words of a byte-level tokenizer, whose ids each stand for a fixed string of bytes.
+
+    New words go to the tokenizer in long runs, which takes half as long as one
+    by one.  The bytes that the ids stand for tell where each word ends.
+    """
+
+    def __init__(self, tokenizer_json: str):
+        super().__init__(tokenizer_json)
+        # The vocabulary writes each byte as one character.
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
+        self.n_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.n_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+
+    def cut(self, word: str) -> list[str]:
+        return [word]
+
+    def encode_new(self, pieces: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        # Only words that begin with a space stay apart in a run.
+        spaced = [p for p in pieces if p.startswith(" ")]
+        others = [p for p in pieces if not p.startswith(" ")]
+        ids, _ = self.encode(["".join(spaced[i:i + WORDS_IN_RUN]) for i in range(0, len(spaced), WORDS_IN_RUN)])
+        ends = np.cumsum(pc.binary_length(pa.array(spaced, pa.string())).to_numpy(), dtype=np.int64)
+        upto = np.concatenate([[0], np.cumsum(self.n_bytes[ids])])
+        places = np.concatenate([[0], np.searchsorted(upto, ends)])
+        if not np.array_equal(upto[places[1:]], ends) or places[-1] != len(ids):
+            raise ValueError("the tokenizer joins words or changes their bytes")
+        other_ids, lengths = self.encode(others)
+        return spaced + others, np.concatenate([ids, other_ids]), np.concatenate([np.diff(places), lengths])
+
+
 @lru_cache(maxsize=2)
 def word_ids(tokenizer_json: str) -> WordIds:
     return WordIds(tokenizer_json)
 
 
+@lru_cache(maxsize=2)
+def byte_level_ids(tokenizer_json: str) -> ByteLevelIds:
+    return ByteLevelIds(tokenizer_json)
+
+
 def ids_by_position(
     codes: np.ndarray, ends_of_text: np.ndarray, ids: np.ndarray, ends: np.ndarray,
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -109,7 +155,7 @@ def ids_by_position(
     return ids[shift], upto[ends_of_text]
 
 
-def encode_byte_level(table: WordIds, texts: pa.Array) -> Iterator[np.ndarray]:
+def encode_byte_level(table: ByteLevelIds, texts: pa.Array) -> Iterator[np.ndarray]:
     """Ids of each text under a byte-level tokenizer, in order.
 
     Such a tokenizer starts a new piece at every space that a visible character
