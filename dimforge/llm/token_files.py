@@ -33,38 +33,56 @@ from dimforge.llm.tokens import (
 END_ID = 2
 # Bytes that the four values behind each control byte take: one row per control byte.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
-BYTES_OF_GROUP = LENGTHS.sum(axis=1)
 
 
-def pack_ranks(ranks: np.ndarray) -> tuple[bytes, bytes]:
-    """Control bytes and data bytes of unsigned 32-bit ranks."""
+def _places(lengths: np.ndarray) -> np.ndarray:
+    """Where each rank's length stands when every document starts with a new control byte."""
+    padded = -(-lengths // 4) * 4
+    shift = (np.cumsum(padded) - padded) - (np.cumsum(lengths) - lengths)
+    return np.arange(lengths.sum()) + np.repeat(shift, lengths)
+
+
+def _split(data: np.ndarray, lengths: np.ndarray) -> list[bytes]:
+    """Consecutive values as bytes, so many for each document."""
+    raw, ends = data.tobytes(), np.cumsum(lengths) * data.itemsize
+    return [raw[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist())]
+
+
+def pack_ranks(ranks: np.ndarray, lengths: np.ndarray) -> tuple[list[bytes], list[bytes]]:
+    """Control bytes and data bytes of documents whose ranks, below 2**32, follow each other."""
     ranks = ranks.astype("<u4")
     extra = (ranks > 0xFF).astype(np.uint8) + (ranks > 0xFFFF) + (ranks > 0xFFFFFF)
-    padded = np.zeros(-(-len(ranks) // 4) * 4, np.uint8)
-    padded[:len(ranks)] = extra
+    n_control = -(-lengths // 4)
+    padded = np.zeros(n_control.sum() * 4, np.uint8)
+    padded[_places(lengths)] = extra
     control = padded.reshape(-1, 4) @ np.array([1, 4, 16, 64], np.uint8)
-    used = np.arange(4) <= extra[:, None]
-    return control.astype(np.uint8).tobytes(), ranks.view(np.uint8).reshape(-1, 4)[used].tobytes()
+    data = ranks.view(np.uint8).reshape(-1, 4)[np.arange(4) <= extra[:, None]]
+    upto = np.concatenate([[0], np.cumsum(extra + 1, dtype=np.int64)])
+    return _split(control, n_control), _split(data, np.diff(upto[np.cumsum([0, *lengths])]))
 
 
-def unpack_ranks(control: bytes, data: bytes, n: int) -> np.ndarray:
-    """The ranks back, by looking up each control byte's lengths."""
-    lengths = LENGTHS[np.frombuffer(control, np.uint8)].ravel()[:n]
-    starts = np.cumsum(lengths) - lengths
+def unpack_ranks(control: bytes, data: bytes, lengths: np.ndarray) -> np.ndarray:
+    """The ranks of consecutive documents back, by looking up each control byte's lengths."""
+    n_bytes = LENGTHS[np.frombuffer(control, np.uint8)].ravel()[_places(lengths)]
+    starts = np.cumsum(n_bytes) - n_bytes
     source = np.frombuffer(data + b"\0\0\0", np.uint8)
     ranks = source[starts].astype(np.uint32)
     for byte in (1, 2, 3):
-        longer = np.flatnonzero(lengths > byte)
+        longer = np.flatnonzero(n_bytes > byte)
         ranks[longer] |= source[starts[longer] + byte].astype(np.uint32) << np.uint32(8 * byte)
     return ranks
 
 
-def _batches(batches: Iterator[pa.RecordBatch], column: str, schema: pa.Schema, row_of) -> Iterator[pa.RecordBatch]:
-    """Applies a function that yields a tuple per row, a few megabytes of input at a time."""
+def _batches(batches: Iterator[pa.RecordBatch], column: str, schema: pa.Schema, columns_of) -> Iterator[pa.RecordBatch]:
+    """Applies a function that returns columns, a few megabytes of input at a time."""
     for part in (p for b in batches for p in slices(b, column)):
-        columns = list(zip(*row_of(part))) or [()] * len(schema)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(values, field.type) for values, field in zip(columns, schema)], schema=schema)
+            [values if isinstance(values, pa.Array) else pa.array(values, field.type)
+             for values, field in zip(columns_of(part), schema)], schema=schema)
+
+
+def _joined(part: pa.RecordBatch, column: str) -> bytes:
+    return b"".join(part.column(column).to_pylist())
 
 
 def encode(docs: DataFrame, tokenizer_json: str, end_id: int = END_ID) -> DataFrame:
@@ -78,13 +96,15 @@ def encode(docs: DataFrame, tokenizer_json: str, end_id: int = END_ID) -> DataFr
     kind = id_type(max(Tokenizer.from_str(tokenizer_json).get_vocab_size(), end_id + 1))
     schema = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("ids", pa.binary())])
 
-    def rows(part: pa.RecordBatch) -> Iterator[tuple]:
-        encoded = encode_byte_level(byte_level_ids(tokenizer_json), part.column("text"))
-        for doc_id, ids in zip(part.column("doc_id").to_pylist(), encoded):
-            yield doc_id, len(ids) + 1, np.append(ids, np.uint32(end_id)).astype(kind).tobytes()
+    end = np.array(end_id, kind).tobytes()
+
+    def columns(part: pa.RecordBatch) -> tuple:
+        encoded = list(encode_byte_level(byte_level_ids(tokenizer_json), part.column("text")))
+        return part.column("doc_id"), [len(ids) + 1 for ids in encoded], [
+            ids.astype(kind).tobytes() + end for ids in encoded]
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        lambda batches: _batches(batches, "text", schema, rows), "doc_id long, n_tokens long, ids binary")
+        lambda batches: _batches(batches, "text", schema, columns), "doc_id long, n_tokens long, ids binary")
 
 
 def id_type(n_ids: int) -> str:
@@ -101,9 +121,8 @@ def ids_by_frequency(encoded: DataFrame, n_ids: int) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(n_ids, np.int64)
-        for batch in batches:
-            for ids in batch.column("ids"):
-                total += np.bincount(np.frombuffer(ids.as_buffer(), kind), minlength=n_ids)
+        for part in (p for b in batches for p in slices(b, "ids")):
+            total += np.bincount(np.frombuffer(_joined(part, "ids"), kind), minlength=n_ids)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["id", "n"])
 
@@ -127,11 +146,12 @@ def write(encoded: DataFrame, n_ids: int, folder: str) -> None:
     schema = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()),
                         ("control", pa.binary()), ("data", pa.binary())])
 
-    def rows(part: pa.RecordBatch) -> Iterator[tuple]:
-        for doc_id, n, ids in zip(*(part.column(c) for c in ("doc_id", "n_tokens", "ids"))):
-            yield doc_id.as_py(), n.as_py(), *pack_ranks(rank[np.frombuffer(ids.as_buffer(), kind)])
+    def columns(part: pa.RecordBatch) -> tuple:
+        ranks = rank[np.frombuffer(_joined(part, "ids"), kind)]
+        return part.column("doc_id"), part.column("n_tokens"), *pack_ranks(
+            ranks, part.column("n_tokens").to_numpy())
 
-    packed = encoded.mapInArrow(lambda batches: _batches(batches, "ids", schema, rows),
+    packed = encoded.mapInArrow(lambda batches: _batches(batches, "ids", schema, columns),
                                 "doc_id long, n_tokens long, control binary, data binary")
     (packed.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
      .select(F.spark_partition_id().alias("part"), "*")
@@ -146,15 +166,14 @@ def read(spark: SparkSession, folder: str) -> DataFrame:
     schema = pa.schema([("part", pa.int32()), ("doc_id", pa.int64()), ("n_tokens", pa.int64()),
                         ("ids", pa.binary())])
 
-    def rows(part: pa.RecordBatch) -> Iterator[tuple]:
-        for number, doc_id, n, control, data in zip(*(part.column(c) for c in (
-                "part", "doc_id", "n_tokens", "control", "data"))):
-            ranks = unpack_ranks(control.as_py(), data.as_py(), n.as_py())
-            yield number.as_py(), doc_id.as_py(), n.as_py(), by_frequency[ranks].tobytes()
+    def columns(part: pa.RecordBatch) -> tuple:
+        lengths = part.column("n_tokens").to_numpy()
+        ranks = unpack_ranks(_joined(part, "control"), _joined(part, "data"), lengths)
+        return part.column("part"), part.column("doc_id"), lengths, _split(by_frequency[ranks], lengths)
 
     stored = spark.read.parquet(f"{folder}/documents")
     return stored.select("part", "doc_id", "n_tokens", "control", "data").mapInArrow(
-        lambda batches: _batches(batches, "data", schema, rows),
+        lambda batches: _batches(batches, "data", schema, columns),
         "part int, doc_id long, n_tokens long, ids binary")
 
 

@@ -44,8 +44,14 @@ def test_word_table_round_trip(texts, odd_texts):
 
 def test_variable_length_coding():
     ranks = np.array([0, 255, 256, 65535, 65536, 2**24 - 1, 2**24, 2**32 - 1, 7], np.uint32)
-    for n in range(len(ranks) + 1):
-        assert token_files.unpack_ranks(*token_files.pack_ranks(ranks[:n]), n).tolist() == ranks[:n].tolist()
+    beginnings = [ranks[:n] for n in range(len(ranks) + 1)]
+    for documents in [*([b] for b in beginnings), beginnings, beginnings[::-1]]:
+        lengths, whole = np.array([len(d) for d in documents]), np.concatenate(documents)
+        control, data = token_files.pack_ranks(whole, lengths)
+        assert len(control) == len(data) == len(documents)
+        assert token_files.unpack_ranks(b"".join(control), b"".join(data), lengths).tolist() == whole.tolist()
+        for c, d, own in zip(control, data, documents):
+            assert token_files.unpack_ranks(c, d, np.array([len(own)])).tolist() == own.tolist()
 
 
 def test_token_folder_round_trip(spark, texts, odd_texts):
