@@ -58,7 +58,8 @@ PATTERNS = {
 ENTITY = "|".join(PATTERNS.values())
 # A text without any of this has no entity; the quick test spares it the patterns.
 SIGN = rf"[0-9@]|\b(?:{_ALL_TITLES})\b"
-# Later tries may reuse a value that some text holds, so that small value spaces don't run out.
+# Later tries may reuse a value that some text holds, and mail surrogates grow by letters, so that
+# small value spaces don't run out.
 FRESH_TRIES = 4
 
 
@@ -118,9 +119,11 @@ def _candidate(key: str, attempt: int) -> Column:
     for (gender, script), first in FIRST_NAMES.items():
         def family(at: int, script: str = script) -> Column:
             return F.concat(*[_pick(part, _number(seed, at + i)) for i, part in enumerate(SYLLABLES[script])])
-        name = family(1) if attempt < 2 else F.concat(family(1), F.lit("-"), family(5))
+        name = F.concat_ws("-", *[family(1 + 4 * i) for i in range(1 + attempt // 2)])
         choices.append(F.when(F.col("kind") == f"person {gender} {script}", F.when(
             form.contains(" "), F.concat(_pick(first, _number(seed, 0)), F.lit(" "), name)).otherwise(name)))
+    grown = F.lit("a" * 2 * max(0, attempt - FRESH_TRIES + 1))
+    choices.append(F.when(F.col("kind") == "email", _alike(F.concat(form, grown), seed)))
     return F.coalesce(*choices, _alike(form, seed))
 
 
@@ -168,9 +171,12 @@ def spelled(found: DataFrame, assigned: DataFrame) -> DataFrame:
     value, candidate = F.col("value"), F.col("candidate")
     domain = F.concat(F.lit("@example."), _pick(("com", "net", "org"), F.pmod(F.xxhash64("entity"), F.lit(3)).cast("int")))
     shouted = F.upper(value) == value
+    local = F.substring_index(value, "@", 1)
+    more = F.expr("substring(candidate, length(substring_index(value, '@', 1)) + 1)")
     return found.join(assigned, ["kind", "entity"]).select("value", F.when(
         F.col("kind") == "email", F.concat(
-            _written_like(F.substring_index(value, "@", 1), candidate),
+            _written_like(local, F.expr("left(candidate, length(substring_index(value, '@', 1)))")),
+            F.when(shouted, F.upper(more)).otherwise(more),
             F.when(shouted, F.upper(domain)).otherwise(domain))).when(
         F.col("kind").startswith("person"), F.concat(
             F.regexp_extract(value, rf"^(?:{_ALL_TITLES})\.? ", 0), candidate)).when(

@@ -109,3 +109,11 @@ def test_surrogates_stay_distinct_in_a_small_space(texts):
     names = [f"Herr {a}{b}{c}" for a in "ABCDEFGHIJKLMNOPQRSTUVWXYZ" for b in "aeiou" for c in "bcdfghklmn"]
     new = [r.text for r in pii.replace_entities(texts(*names), "key").collect()]
     assert len(set(new)) == len(names) and not set(new) & set(names)
+
+
+def test_mail_surrogates_outnumber_short_forms(texts):
+    # Addresses made up for the test: more of one letter than there are letters, and two without any.
+    mails = [f"{a}@{b}.example" for a in "abcdefghij" for b in ("one", "two", "six", "ten")] + ["_@one.example", "_@TWO.example"]
+    new = [r.text for r in pii.replace_entities(texts(*mails, "A@ONE.EXAMPLE"), "key").collect()]
+    locals_ = [t.split("@")[0].lower() for t in new]
+    assert len(set(locals_)) == len(mails) and not set(new) & set(mails)
