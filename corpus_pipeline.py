@@ -24,8 +24,13 @@ def keep_good(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFram
 
 
 def _kept(docs: DataFrame, decide: Callable[..., DataFrame]) -> DataFrame:
-    """The rows that a deduplication keeps; they are told apart by their place in the stored table."""
-    numbered = docs.withColumn("stored_row", F.monotonically_increasing_id())
+    """The rows that a deduplication keeps.
+
+    They are stored with their numbers: numbers made anew for each read would
+    differ when Spark splits the files in another way.
+    """
+    tables = staging(docs.sparkSession, "numbered")
+    numbered = tables.stage(docs.withColumn("stored_row", F.monotonically_increasing_id()), "rows")
     kept = decide(numbered, id_col="stored_row").filter("kept").select(F.col("doc_id").alias("stored_row"))
     return numbered.join(kept, "stored_row", "left_semi").select(*docs.columns)
 

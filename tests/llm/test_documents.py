@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import corpus_pipeline
 from dimforge.llm import exact_dedup, near_dedup, pii, quality
 
 PASSAGE = " ".join(f"word{i}" for i in range(40))
@@ -117,3 +118,22 @@ def test_mail_surrogates_outnumber_short_forms(texts):
     new = [r.text for r in pii.replace_entities(texts(*mails, "A@ONE.EXAMPLE"), "key").collect()]
     locals_ = [t.split("@")[0].lower() for t in new]
     assert len(set(locals_)) == len(mails) and not set(new) & set(mails)
+
+
+def test_deduplication_survives_another_split_of_the_files(spark, texts, tmp_path):
+    path, setting = str(tmp_path / "docs"), "spark.sql.files.openCostInBytes"
+    texts(*"abcdef").repartition(6).write.parquet(path)
+    before = spark.conf.get(setting)
+
+    def keep_all(numbered, id_col):
+        ids = [(r[0],) for r in numbered.select(id_col).collect()]
+        spark.conf.set(setting, "1g")
+        return spark.createDataFrame(ids, "doc_id long").selectExpr("doc_id", "true AS kept")
+
+    try:
+        spark.conf.set(setting, "1")
+        spark.conf.set("spark.sql.files.minPartitionNum", "1")
+        assert corpus_pipeline._kept(spark.read.parquet(path), keep_all).count() == 6
+    finally:
+        spark.conf.set(setting, before)
+        spark.conf.unset("spark.sql.files.minPartitionNum")
