@@ -68,7 +68,7 @@ def _shingles(words: pa.Array, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray
     upto = np.concatenate([[0], np.cumsum(n)])
     # Label repeats within a text: the second occurrence is another shingle than the first.
     keys = _mix(own + np.repeat(np.arange(len(n)), n).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-    again = pd.Series(keys).duplicated(keep=False).to_numpy()
+    again = pd.Series(keys).duplicated().to_numpy()
     if again.any():
         repeated = pd.Series(keys[again])
         own[again] = _mix(own[again] + repeated.groupby(repeated).cumcount().to_numpy().astype(np.uint64))

@@ -56,6 +56,7 @@ def test_near_duplicates_equal_all_pairs(texts):
             for _ in range(changes):
                 copy[random.randrange(len(copy))] = f"w{random.randrange(5000)}"
             documents.append(copy)
+    documents += [words + words[:len(words) // 8] for words in originals if len(words) > 100]
     values = [" ".join(w) for w in documents] + [None, "", "one", "One."]
 
     def shingles(text):
