@@ -9,7 +9,7 @@ cuts in any case, so the ids equal those of the whole text.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -26,11 +26,12 @@ KNOWN_PIECES = 1_000_000
 WORDS_IN_RUN = 1 << 14
 
 
-def pieces_of(word: str) -> list[str]:
+def pieces_of(word: str, ends_word: Callable[[str], bool]) -> list[str]:
     """Parts of a word between which every tokenizer of this kind cuts.
 
     These are the places around a line break between visible characters, and
     before the full stops and commas that end a line's last letters or digits.
+    ``ends_word`` tells whether the tokenizer cuts after such a last character.
     """
     lines = word.split("\n") if "\n" in word else [word]
     if len(lines) > 1 and not all(
@@ -41,7 +42,7 @@ def pieces_of(word: str) -> list[str]:
         if i:
             pieces.append("\n")
         letters = line.rstrip(".,")
-        if len(letters) < len(line) and letters[-1:].isalnum():
+        if letters and len(letters) < len(line) and ends_word(letters[-1]):
             pieces += letters, line[len(letters):]
         else:
             pieces.append(line)
@@ -59,6 +60,7 @@ class WordIds:
         self.tokenizer.no_truncation()
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, int] = {}
+        self.word_ends: dict[str, bool] = {}
         self.ids = np.zeros(0, np.uint32)
         self.ends = np.zeros(1, np.int64)  # before the first piece, then after each
 
@@ -70,7 +72,19 @@ class WordIds:
 
     def cut(self, word: str) -> list[str]:
         """The parts of a word that the table keeps."""
-        return pieces_of(word)
+        return pieces_of(word, self.ends_word)
+
+    def ends_word(self, letter: str) -> bool:
+        """Whether the tokenizer cuts between this character and a full stop.
+
+        It normalises first, and what is a letter before may end in a mark then,
+        which joins the full stop.
+        """
+        if letter not in self.word_ends:
+            text, normalizer = letter + ".", self.tokenizer.normalizer
+            parts = self.tokenizer.pre_tokenizer.pre_tokenize_str(normalizer.normalize_str(text) if normalizer else text)
+            self.word_ends[letter] = len(parts) > 1 and parts[-1][0] == "."
+        return self.word_ends[letter]
 
     def encode_new(self, pieces: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
         """The pieces in the order of their ids, the ids, and how many each has."""

@@ -42,6 +42,13 @@ def test_word_table_round_trip(texts, odd_texts):
         assert row.text == tokenizer.decode(ids[row.doc_id], skip_special_tokens=False)
 
 
+def test_word_table_where_a_letter_becomes_a_mark(texts):
+    values = ["\u0130.", "D\u0130YARBAKIRL\u0130.,", "\u0915\u0958.", "\u095f,", "word."]
+    _, ids = whole_text_ids(WORD_LEVEL, values)
+    rows = {r.doc_id: r.ids for r in bpe.encode(texts(*values), WORD_LEVEL).collect()}
+    assert [np.frombuffer(rows[i], "<u4").tolist() for i in range(len(values))] == ids
+
+
 def test_variable_length_coding():
     ranks = np.array([0, 255, 256, 65535, 65536, 2**24 - 1, 2**24, 2**32 - 1, 7], np.uint32)
     beginnings = [ranks[:n] for n in range(len(ranks) + 1)]
