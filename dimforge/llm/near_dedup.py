@@ -5,7 +5,8 @@ keeps them in the order in which they stand, so that equal sketches point to
 texts that say the same things in the same order, not merely with the same
 words.  Shingles are labelled by their occurrence, so repeats count too.  Texts
 that share a sketch are compared with the first of them, by aligning their
-shingles within a band; the links found are joined into classes.
+shingles within a band, and with each other unless that made them one class; the
+links found are joined into classes.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimforge.llm.common import documents, staging, text_of, words_of
@@ -29,6 +30,8 @@ SIMILARITY = 0.8
 SKETCHES = 20
 IN_SKETCH = 4
 WORDS_AT_ONCE = 1 << 20
+# Parts in which the texts of one class that share a shingle meet those of others.
+BLOCKS = 64
 PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~¡¿«»“”„’‘…"
 _LAST = np.uint64(2**64 - 1)
 
@@ -176,7 +179,55 @@ def with_first(rows: DataFrame, *bucket: str) -> DataFrame:
     return rows.join(firsts.drop("n"), list(bucket)).filter(F.col("node") != F.col("first"))
 
 
-def components(edges: DataFrame, tables) -> DataFrame:
+def candidates(texts: DataFrame, least: float, tables) -> DataFrame:
+    """All pairs ``a`` < ``b`` of different classes (``root``) that can be ``least`` alike.
+
+    Each text's shingles are put in one order, rarest first, led by those that
+    no other class has.  Two texts that are alike enough share a shingle so early
+    that enough others can follow it in both; only pairs with such a one are
+    returned.  Texts of one class meet others in blocks and never each other.
+    """
+    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(0, batch.num_rows, 256):
+                own = batch.slice(row, 256)
+                sets = [np.unique(np.frombuffer(x.as_buffer(), "<u4")) for x in own.column("shingles")]
+                n = np.array([len(x) for x in sets])
+                places = pa.array(np.repeat(np.arange(len(n)), n))
+                yield pa.RecordBatch.from_arrays(
+                    [own.column("node").take(places), own.column("root").take(places),
+                     pa.array(np.repeat(n, n)), pa.array(np.concatenate(sets).astype(np.int64))],
+                    names=["node", "root", "n", "shingle"])
+
+    listed = tables.stage(texts.select("node", "root", "shingles").mapInArrow(
+        list_shingles, "node long, root long, n long, shingle long"), "listed")
+    shared = listed.groupBy("shingle").agg(
+        F.count("*").alias("texts"), F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
+    ordered = listed.join(shared.select("shingle", "texts"), "shingle").groupBy("node", "root", "n").agg(
+        F.sort_array(F.collect_list(F.struct("texts", "shingle"))).alias("shared"))
+    # ``rest`` shingles can still be common from this one on.
+    early = ordered.select("node", "root", "n", F.size("shared").alias("n_shared"), F.posexplode(F.slice(
+        "shared", F.lit(1), F.greatest(F.lit(0), F.size("shared") - F.ceil(F.col("n") * least - 1e-6) + 1).cast("int")
+    )).alias("at", "one")).select(
+        "node", "root", "n", F.col("one.shingle").alias("shingle"), (F.col("n_shared") - F.col("at")).alias("rest"))
+    blocks = tables.stage(early.groupBy("shingle", "root", F.pmod("node", F.lit(BLOCKS)).alias("block")).agg(
+        F.min("n").alias("n"), F.max("rest").alias("rest"),
+        F.collect_list(F.struct("node", "n", "rest")).alias("texts")), "blocks")
+
+    def possible(x, y) -> Column:
+        return F.least(x["rest"], y["rest"]) * (1 + least) >= (x["n"] + y["n"]) * least - 1e-6
+
+    x, y = blocks.alias("x"), blocks.alias("y")
+    ends = [{c: F.col(f"{side}.{c}") for c in ("n", "rest")} for side in "xy"]
+    met = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.root") < F.col("y.root")) & possible(*ends))
+    return met.select(F.explode(F.flatten(F.transform("x.texts", lambda one: F.transform(
+        F.filter("y.texts", lambda other: possible(one, other)),
+        lambda other: F.struct(F.least(one["node"], other["node"]).alias("a"),
+                               F.greatest(one["node"], other["node"]).alias("b")))))).alias("pair")).select(
+        "pair.*").distinct()
+
+
+def components(edges: DataFrame, tables, label: str) -> DataFrame:
     """``node`` and ``root``, the smallest node it is linked to, directly or not.
 
     Each round links every node's neighbours to the smallest of them, so that
@@ -202,7 +253,7 @@ def components(edges: DataFrame, tables) -> DataFrame:
             now.select(F.col("b").alias("u"), F.col("a").alias("v")))
         large = smallest(both, larger_only=True)
         down = large.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
-        now = tables.stage(smallest(down, larger_only=False), f"links-{level}")
+        now = tables.stage(smallest(down, larger_only=False), f"links-{label}-{level}")
         after = state(now)
         if after == before:
             return now.select(F.col("a").alias("node"), F.col("b").alias("root"))
@@ -219,8 +270,8 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     rows are told apart inside, and exactly one of each class is ``kept``.
 
     Texts of the same words are one node, so copies cost a count.  Within a
-    sketch all are compared with the first; those that differ from it are dealt
-    out anew by each pair of sketches they hold, and compared again.
+    sketch all are compared with the first.  Where that leaves more than one
+    class, every two texts of different classes are compared or ruled out.
     """
     tables = staging(docs.sparkSession, "near-dedup")
     rows = tables.stage(sketch(docs, id_col, text_col).select(
@@ -238,15 +289,19 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
         F.col("row_id").alias("node"), "shingles"), "texts")
     links = tables.stage(verified(pairs, texts, least), "alike")
 
-    others = members.join(links.select(F.col("a").alias("first"), F.col("b").alias("node")),
-                          ["first", "node"], "left_anti")
-    finer = others.select("node", "k", "sketch").join(
-        nodes.select("node", F.posexplode("sketches").alias("k2", "sketch2")), "node").filter("k != k2")
-    more = with_first(finer, "k", "sketch", "k2", "sketch2").select(
-        F.col("first").alias("a"), F.col("node").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti")
-    links = links.unionByName(tables.stage(verified(more, texts, least), "alike-too"))
-
-    roots = components(links, tables)
+    stars = components(links, tables, "first")
+    root_of = stars.select("node", "root")
+    placed = members.join(root_of, "node", "left").join(
+        root_of.select(F.col("node").alias("first"), F.col("root").alias("first_root")), "first", "left").withColumn(
+        "apart", F.coalesce("root", "node") != F.coalesce("first_root", "first"))
+    undecided = placed.filter("apart").select("k", "sketch").distinct()
+    unsure = members.join(undecided, ["k", "sketch"], "left_semi").select(
+        F.explode(F.array("first", "node")).alias("node")).distinct()
+    unsure = unsure.join(root_of, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    more = candidates(texts.join(unsure, "node"), least, tables).join(pairs, ["a", "b"], "left_anti")
+    found = tables.stage(verified(more, texts, least), "alike-too")
+    roots = stars if found.isEmpty() else components(
+        stars.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(found), tables, "all")
     classes = same.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     sizes = classes.groupBy("root").agg(F.sum("copies").alias("class_size"))
     ids = rows.select(F.col("row_id").alias("root"), F.col("doc_id").alias("class_id"))

@@ -46,19 +46,7 @@ def test_exact_duplicates_differ_in_white_space_only(texts):
     assert exact_dedup.duplicate_groups(texts("x").limit(0)).count() == 0
 
 
-def test_near_duplicates_equal_all_pairs(texts):
-    random.seed(3)
-    originals = [[f"w{random.randrange(5000)}" for _ in range(random.randint(3, 200))] for _ in range(40)]
-    documents = list(originals)
-    for words in originals:
-        for changes in (1, 3, 9):
-            copy = list(words)
-            for _ in range(changes):
-                copy[random.randrange(len(copy))] = f"w{random.randrange(5000)}"
-            documents.append(copy)
-    documents += [words + words[:len(words) // 8] for words in originals if len(words) > 100]
-    values = [" ".join(w) for w in documents] + [None, "", "one", "One."]
-
+def assert_classes_of_all_pairs(texts, values):
     def shingles(text):
         words = [w.lower().strip(".") for w in (text or "").split()]
         seen, out = Counter(), set()
@@ -80,6 +68,32 @@ def test_near_duplicates_equal_all_pairs(texts):
     assert sum(r.kept for r in rows) == len(set(root))
 
 
+def test_near_duplicates_equal_all_pairs(texts):
+    random.seed(3)
+    originals = [[f"w{random.randrange(5000)}" for _ in range(random.randint(3, 200))] for _ in range(40)]
+    documents = list(originals)
+    for words in originals:
+        for changes in (1, 3, 9):
+            copy = list(words)
+            for _ in range(changes):
+                copy[random.randrange(len(copy))] = f"w{random.randrange(5000)}"
+            documents.append(copy)
+    documents += [words + words[:len(words) // 8] for words in originals if len(words) > 100]
+    values = [" ".join(w) for w in documents] + [None, "", "one", "One."]
+
+    assert_classes_of_all_pairs(texts, values)
+
+
+def test_near_duplicates_among_texts_that_share_a_passage(texts):
+    random.seed(5)
+    passage, values = [f"p{i}" for i in range(300)], []
+    for i in range(60):
+        own = [f"a{i}-{k}" for k in range(50)]
+        values += [" ".join(passage + own), " ".join(passage + own[:15] + [f"b{i}-{k}" for k in range(35)])]
+    random.shuffle(values)
+    assert_classes_of_all_pairs(texts, values)
+
+
 def test_near_duplicates_with_null_and_repeated_ids(texts):
     rows = near_dedup.near_duplicate_classes(
         texts(PASSAGE, PASSAGE, PASSAGE + " more", "other", ids=[None, 5, 5, 5])).collect()
