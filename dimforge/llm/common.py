@@ -6,7 +6,7 @@ import os
 import tempfile
 from pathlib import Path
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dimforge.staging import Staging
@@ -61,3 +61,26 @@ def words_of(text: Column) -> Column:
 
 def without_whitespace(text: Column) -> Column:
     return F.regexp_replace(text, "[ \\t\\n\\x0B\\f\\r]+", "")
+
+
+def numbered(rows: DataFrame, group: str, order: list[str], tables: Staging, name: str) -> DataFrame:
+    """Adds each row's ``place`` in its group, from 0 on, and the group's ``total``.
+
+    ``rows`` is a stored table.  Rows are dealt out by ranges and sorted there, so
+    a group of any size spreads over many tasks; only the counts of each group and
+    range are added up.  Nulls come first and are a group too.  Rows equal in all
+    keys follow each other in any order.
+    """
+    keys = [group, *order, "tie"]
+    tied = rows.withColumn("tie", F.monotonically_increasing_id())
+    # Within a range the ids ascend by one; their upper bits number the ranges.
+    ordered = tables.stage(tied.repartitionByRange(*keys).sortWithinPartitions(*keys).drop("tie").withColumn(
+        "at", F.monotonically_increasing_id()), name)
+    runs = ordered.groupBy(F.col(group).alias("of"), F.shiftright("at", 33).alias("range")).agg(
+        F.min("at").alias("first"), F.count("*").alias("n"))
+    of_group = Window.partitionBy("of")
+    runs = runs.withColumn("total", F.sum("n").over(of_group)).withColumn("before", F.sum("n").over(
+        of_group.orderBy("range")) - F.col("n"))
+    placed = ordered.join(runs, F.col(group).eqNullSafe(F.col("of")) & (F.shiftright("at", 33) == F.col("range")))
+    return placed.withColumn("place", F.col("before") + F.col("at") - F.col("first")).drop(
+        "at", "of", "range", "first", "n", "before")
