@@ -76,11 +76,11 @@ def numbered(rows: DataFrame, group: str, order: list[str], tables: Staging, nam
     # Within a range the ids ascend by one; their upper bits number the ranges.
     ordered = tables.stage(tied.repartitionByRange(*keys).sortWithinPartitions(*keys).drop("tie").withColumn(
         "at", F.monotonically_increasing_id()), name)
-    runs = ordered.groupBy(F.col(group).alias("of"), F.shiftright("at", 33).alias("range")).agg(
-        F.min("at").alias("first"), F.count("*").alias("n"))
-    of_group = Window.partitionBy("of")
-    runs = runs.withColumn("total", F.sum("n").over(of_group)).withColumn("before", F.sum("n").over(
-        of_group.orderBy("range")) - F.col("n"))
-    placed = ordered.join(runs, F.col(group).eqNullSafe(F.col("of")) & (F.shiftright("at", 33) == F.col("range")))
-    return placed.withColumn("place", F.col("before") + F.col("at") - F.col("first")).drop(
-        "at", "of", "range", "first", "n", "before")
+    runs = ordered.groupBy(F.col(group).alias("run_of"), F.shiftright("at", 33).alias("run")).agg(
+        F.min("at").alias("run_start"), F.count("*").alias("run_length"))
+    of_group = Window.partitionBy("run_of")
+    runs = runs.withColumn("total", F.sum("run_length").over(of_group)).withColumn("run_before", F.sum(
+        "run_length").over(of_group.orderBy("run")) - F.col("run_length"))
+    placed = ordered.join(runs, F.col(group).eqNullSafe(F.col("run_of")) & (F.shiftright("at", 33) == F.col("run")))
+    return placed.withColumn("place", F.col("run_before") + F.col("at") - F.col("run_start")).drop(
+        "at", "run_of", "run", "run_start", "run_length", "run_before")
