@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dimforge import functions as fn
 from dimforge.operators import aggregates, checks, joins
 from dimforge.operators.steps import apply_step
-from dimforge.plans import arrivals, quality, reports, returns
+from dimforge.plans import accounts, arrivals, availability, history, quality, reports, returns
 from dimforge.plans.star import STORE_BY_INVENTORY, RentalStar, build_dim_film
 from dimforge.plans.star import upsert_dim_customer as merge_customers
 from dimforge.sources.files import RENTAL_SOURCE_COLUMNS, SourceFolder
@@ -337,6 +337,31 @@ def fact_rental_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
                                        star.dim_staff, star.dim_store)
 
 
+# ---- customers over time, linked accounts, stock --------------------------------------------
+
+def customer_periods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every name and email of each customer, and from when to when it was valid."""
+    return history.customer_periods(_src(spark, source_dir).table("patrons"))
+
+
+def rentals_as_of_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each rental with the name and email that its customer had then."""
+    src = _src(spark, source_dir)
+    return history.rentals_as_of_customer(
+        src.table("rentals"), history.customer_periods(src.table("patrons")))
+
+
+def linked_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accounts that share an address or email, directly or through others."""
+    return accounts.linked_accounts(_src(spark, source_dir).table("patrons"))
+
+
+def film_stockouts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often and how long each store had every copy of a film rented out."""
+    src = _src(spark, source_dir)
+    return availability.film_stockouts(src.table("rentals"), src.table("inventory"))
+
+
 __all__ = [name for name, obj in list(globals().items())
            if callable(obj) and getattr(obj, "__module__", None) == __name__
            and not name.startswith("_")]

@@ -46,20 +46,23 @@ def rental_stream(spark: SparkSession, landing: str, schema: StructType | str,
             .parquet(landing))
 
 
-def start_fact_stream(spark: SparkSession, rentals: DataFrame, dims: Dimensions,
+def start_fact_stream(spark: SparkSession, rentals: DataFrame, dims: Dimensions | Callable[[], Dimensions],
                       fact_path: str, checkpoint: str, available_now: bool = True,
                       on_stored: Callable[[int], None] | None = None) -> StreamingQuery:
     """Keeps the fact at ``fact_path`` current from the ``rentals`` stream.
 
     ``checkpoint`` holds the stream's progress.  With ``available_now`` the
-    query processes what has arrived and stops; otherwise it keeps running.
+    query processes what has arrived and stops; otherwise it keeps running.  A query
+    that keeps running needs ``dims`` as a function, which is called for each batch:
+    fixed lookups would drop the rentals of copies, staff and stores added later.
     ``on_stored`` is called with a batch's number once its counts are stored
     and before Spark marks it as done, so it may be called again after a stop.
     """
     def store(batch: DataFrame, batch_id: int) -> None:
         # Spark gives each new checkpoint an id, so a fresh one never replaces the counts of another.
         writer = spark.read.json(f"{checkpoint}/metadata").first().id
-        store_counts(dims.fact_of(batch), fact_path, writer, batch_id)
+        lookups = dims() if callable(dims) else dims
+        store_counts(lookups.fact_of(batch), fact_path, writer, batch_id)
         if on_stored:
             on_stored(batch_id)
 

@@ -113,6 +113,37 @@ def test_counts_of_equal_keys_add_up_and_a_repeated_batch_counts_once(spark):
         (1, DAY, 1, 1, 1, 5), (2, DAY, 1, 1, 1, 1)}
 
 
+def test_merged_batches_are_stored_once_per_key_even_after_a_stop(spark, monkeypatch):
+    fact = new_scratch_dir(spark, "test-merge-batches")
+    later = dt.date(2021, 2, 1)
+    batches = [[(1, DAY, 1, 1, 1, 2), (3, later, 1, 1, 1, 1)], [(1, DAY, 1, 1, 1, 3)], [(None, DAY, 1, 1, 1, 4)]]
+
+    def store(writer, number, rows):
+        incremental.store_counts(spark.createDataFrame(rows, COUNTS), fact, writer, number)
+
+    def stored():
+        return as_set(incremental._months(spark, fact).read())
+
+    store("one", 0, batches[0])
+    store("one", 1, batches[1])
+    with monkeypatch.context() as patch:
+        patch.setattr(incremental.PartedTable, "write", lambda *_: stop(1))
+        with pytest.raises(RuntimeError):
+            incremental.merge_batches(spark, fact)
+    total = {(1, DAY, 1, 1, 1, 5), (3, later, 1, 1, 1, 1)}
+    assert stored() == set() and as_set(incremental.read_fact(spark, fact)) == total
+    incremental.merge_batches(spark, fact)
+    incremental.merge_batches(spark, fact)
+    assert stored() == as_set(incremental.read_fact(spark, fact)) == total
+    # A batch that is repeated after it was merged, and another writer's first one.
+    store("one", 1, batches[1])
+    store("two", 0, batches[2])
+    total.add((None, DAY, 1, 1, 1, 4))
+    assert as_set(incremental.read_fact(spark, fact)) == total
+    incremental.merge_batches(spark, fact)
+    assert stored() == total
+
+
 def test_date_stream_adds_each_day_once(spark):
     work = new_scratch_dir(spark, "test-days")
     for rows in (fx.ROWS["rentals"][:4], fx.ROWS["rentals"][4:] + [LATE]):

@@ -7,7 +7,9 @@ import duckdb
 import pytest
 
 from dimforge import jobs, jobs_sql
-from dimforge.plans import arrivals_sql, quality_sql, reports_sql, returns_sql, star_sql
+from dimforge.plans import (
+    accounts_sql, arrivals_sql, availability_sql, history_sql, quality_sql, reports_sql, returns_sql, star_sql,
+)
 
 SOURCES = ["rentals", "patrons", "staff", "stores", "addresses", "films", "inventory", "cities",
            "countries", "languages", "rental_arrivals"]
@@ -55,6 +57,10 @@ CASES = {
     "rentals_late_arrivals": (jobs.rentals_late_arrivals, arrivals_sql.RENTALS_LATE_ARRIVALS_SQL),
     "overdue_returns_by_store_month": (jobs.overdue_returns_by_store_month,
                                        returns_sql.OVERDUE_RETURNS_BY_STORE_MONTH_SQL),
+    "customer_periods": (jobs.customer_periods, history_sql.CUSTOMER_PERIODS_SQL),
+    "rentals_as_of_customer": (jobs.rentals_as_of_customer, history_sql.RENTALS_AS_OF_CUSTOMER_SQL),
+    "linked_accounts": (jobs.linked_accounts, accounts_sql.LINKED_ACCOUNTS_SQL),
+    "film_stockouts": (jobs.film_stockouts, availability_sql.FILM_STOCKOUTS_SQL),
     "check_not_null": (jobs.check_not_null, jobs_sql.CHECK_NOT_NULL_SQL),
     "check_length": (jobs.check_length, jobs_sql.CHECK_LENGTH_SQL),
     "check_primary_key": (jobs.check_primary_key, jobs_sql.CHECK_PRIMARY_KEY_SQL),

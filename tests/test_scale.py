@@ -61,6 +61,8 @@ def test_hot_keys_are_split_and_counted_exactly(spark, conf):
     conf("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "2")
     conf("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1KB")
     conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4KB")
+    # Else the counts are merged into one partition, which can't be split.
+    conf("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1KB")
     conf("spark.sql.shuffle.partitions", "16")
     rows = hot_rows()
     fact = RentalStar(fx.source(spark, rows)).fact_rental
