@@ -10,11 +10,12 @@ and double as examples of how to compose them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dimforge import functions as fn
 from dimforge.operators import aggregates, checks, joins
 from dimforge.operators.steps import apply_step
-from dimforge.plans import accounts, arrivals, availability, history, quality, reports, returns
+from dimforge.plans import accounts, arrivals, availability, history, quality, recommendations, reports, returns
 from dimforge.plans.star import STORE_BY_INVENTORY, RentalStar, build_dim_film
 from dimforge.plans.star import upsert_dim_customer as merge_customers
 from dimforge.sources.files import RENTAL_SOURCE_COLUMNS, SourceFolder
@@ -362,6 +363,13 @@ def film_stockouts(spark: SparkSession, source_dir: str) -> DataFrame:
     return availability.film_stockouts(src.table("rentals"), src.table("inventory"))
 
 
+def recommend_films(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ten films for each customer, learned from all rentals but those of the last 90 days."""
+    fact = _star(spark, source_dir).fact_rental
+    as_of = F.date_sub(fact.select(F.max("sk_date")).scalar(), 90)
+    return recommendations.recommend_films(fact, as_of)
+
+
 __all__ = [name for name, obj in list(globals().items())
            if callable(obj) and getattr(obj, "__module__", None) == __name__
            and not name.startswith("_")]
