@@ -18,7 +18,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dimforge.llm.common import documents, staging, text_of, words_of
@@ -32,6 +32,8 @@ IN_SKETCH = 4
 WORDS_AT_ONCE = 1 << 20
 # Parts in which the texts of one class that share a shingle meet those of others.
 BLOCKS = 64
+# How often texts are compared by chance before all that are still apart are.
+TURNS = 6
 PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~¡¿«»“”„’‘…"
 _LAST = np.uint64(2**64 - 1)
 
@@ -179,13 +181,12 @@ def with_first(rows: DataFrame, *bucket: str) -> DataFrame:
     return rows.join(firsts.drop("n"), list(bucket)).filter(F.col("node") != F.col("first"))
 
 
-def candidates(texts: DataFrame, least: float, tables) -> DataFrame:
-    """All pairs ``a`` < ``b`` of different classes (``root``) that can be ``least`` alike.
+def early_shingles(texts: DataFrame, least: float, tables) -> DataFrame:
+    """The shingles by which each text can find those of other classes (``root``) that are ``least`` alike.
 
-    Each text's shingles are put in one order, rarest first, led by those that
-    no other class has.  Two texts that are alike enough share a shingle so early
-    that enough others can follow it in both; only pairs with such a one are
-    returned.  Texts of one class meet others in blocks and never each other.
+    Each text's shingles are put in one order, rarest first, without those that no
+    other class has.  Two texts that are alike enough share a shingle so early that
+    enough others can follow it in both: ``rest`` tells how many can, of ``n`` in all.
     """
     def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -203,25 +204,52 @@ def candidates(texts: DataFrame, least: float, tables) -> DataFrame:
         list_shingles, "node long, root long, n long, shingle long"), "listed")
     shared = listed.groupBy("shingle").agg(
         F.count("*").alias("texts"), F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
-    ordered = listed.join(shared.select("shingle", "texts"), "shingle").groupBy("node", "root", "n").agg(
+    ordered = listed.join(shared.select("shingle", "texts"), "shingle").groupBy("node", "n").agg(
         F.sort_array(F.collect_list(F.struct("texts", "shingle"))).alias("shared"))
-    # ``rest`` shingles can still be common from this one on.
-    early = ordered.select("node", "root", "n", F.size("shared").alias("n_shared"), F.posexplode(F.slice(
+    early = ordered.select("node", "n", F.size("shared").alias("n_shared"), F.posexplode(F.slice(
         "shared", F.lit(1), F.greatest(F.lit(0), F.size("shared") - F.ceil(F.col("n") * least - 1e-6) + 1).cast("int")
-    )).alias("at", "one")).select(
-        "node", "root", "n", F.col("one.shingle").alias("shingle"), (F.col("n_shared") - F.col("at")).alias("rest"))
-    blocks = tables.stage(early.groupBy("shingle", "root", F.pmod("node", F.lit(BLOCKS)).alias("block")).agg(
-        F.min("n").alias("n"), F.max("rest").alias("rest"),
-        F.collect_list(F.struct("node", "n", "rest")).alias("texts")), "blocks")
+    )).alias("at", "one"))
+    return tables.stage(early.select(
+        "node", "n", F.col("one.shingle").alias("shingle"), (F.col("n_shared") - F.col("at")).alias("rest")), "early")
+
+
+def can_be_alike(x, y, least: float) -> Column:
+    """Whether enough shingles can be common to two texts from a given one on."""
+    return F.least(x["rest"], y["rest"]) * (1 + least) >= (x["n"] + y["n"]) * least - 1e-6
 
-    def possible(x, y) -> Column:
-        return F.least(x["rest"], y["rest"]) * (1 + least) >= (x["n"] + y["n"]) * least - 1e-6
 
+def chance_pairs(early: DataFrame, root_of: DataFrame, least: float, turn: int) -> DataFrame:
+    """Each text with those that follow it, in an order by chance, among those that share a shingle.
+
+    The number that follow doubles with each turn, as fewer texts are left apart.
+    Most texts that belong together are alike to many of their kind, so they become
+    one class after few comparisons.
+    """
+    texts = early.join(root_of, "node").withColumn("chance", F.xxhash64("node", "shingle", F.lit(turn)))
+    texts = texts.withColumn("one", F.struct("node", "n", "rest", "root"))
+    # A shingle that very many texts share is dealt over blocks.
+    near = Window.partitionBy("shingle", F.pmod("chance", F.lit(BLOCKS))).orderBy("chance")
+    met = texts.withColumn("others", F.array(*[F.lead("one", i + 1).over(near) for i in range(1 << turn)]))
+    other = F.explode(F.filter("others", lambda x: (x["root"] != F.col("root")) & can_be_alike(F.col("one"), x, least)))
+    return met.select("node", other.alias("other")).select(
+        F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b")).distinct()
+
+
+def candidates(early: DataFrame, root_of: DataFrame, least: float, tables) -> DataFrame:
+    """All pairs ``a`` < ``b`` of different classes that can be ``least`` alike.
+
+    Texts of one class meet others in blocks and never each other.
+    """
+    blocks = tables.stage(early.join(root_of, "node").groupBy(
+        "shingle", "root", F.pmod("node", F.lit(BLOCKS)).alias("block")).agg(
+        F.min("n").alias("n"), F.max("rest").alias("rest"),
+        F.collect_list(F.struct("node", "n", "rest")).alias("texts")), "blocks")
     x, y = blocks.alias("x"), blocks.alias("y")
     ends = [{c: F.col(f"{side}.{c}") for c in ("n", "rest")} for side in "xy"]
-    met = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.root") < F.col("y.root")) & possible(*ends))
+    met = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.root") < F.col("y.root"))
+                 & can_be_alike(*ends, least))
     return met.select(F.explode(F.flatten(F.transform("x.texts", lambda one: F.transform(
-        F.filter("y.texts", lambda other: possible(one, other)),
+        F.filter("y.texts", lambda other: can_be_alike(one, other, least)),
         lambda other: F.struct(F.least(one["node"], other["node"]).alias("a"),
                                F.greatest(one["node"], other["node"]).alias("b")))))).alias("pair")).select(
         "pair.*").distinct()
@@ -273,23 +301,23 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     sketch all are compared with the first.  Where that leaves more than one
     class, every two texts of different classes are compared or ruled out.
     """
-    tables = staging(docs.sparkSession, "near-dedup")
+    tables, scratch = staging(docs.sparkSession, "near-dedup"), staging(docs.sparkSession, "near-dedup-scratch")
     rows = tables.stage(sketch(docs, id_col, text_col).select(
         F.monotonically_increasing_id().alias("row_id"), "*"), "sketches")
     same = rows.groupBy("fingerprint").agg(F.min("row_id").alias("node"), F.count("*").alias("copies"))
     same = tables.stage(same, "distinct")
     nodes = rows.join(same.select(F.col("node").alias("row_id")), "row_id", "left_semi")
-    nodes = tables.stage(nodes.filter(F.octet_length("shingles") > 0).select(
+    nodes = scratch.stage(nodes.filter(F.octet_length("shingles") > 0).select(
         F.col("row_id").alias("node"), "sketches"), "nodes")
     placed = nodes.select("node", F.posexplode("sketches").alias("k", "sketch"))
-    members = tables.stage(with_first(placed, "k", "sketch"), "members")
+    members = scratch.stage(with_first(placed, "k", "sketch"), "members")
     pairs = members.select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
     involved = pairs.select(F.explode(F.array("a", "b")).alias("row_id")).distinct()
-    texts = tables.stage(rows.select("row_id", "shingles").join(involved, "row_id", "left_semi").select(
+    texts = scratch.stage(rows.select("row_id", "shingles").join(involved, "row_id", "left_semi").select(
         F.col("row_id").alias("node"), "shingles"), "texts")
-    links = tables.stage(verified(pairs, texts, least), "alike")
+    links = scratch.stage(verified(pairs, texts, least), "alike")
 
-    stars = components(links, tables, "first")
+    stars = components(links, scratch, "first")
     root_of = stars.select("node", "root")
     placed = members.join(root_of, "node", "left").join(
         root_of.select(F.col("node").alias("first"), F.col("root").alias("first_root")), "first", "left").withColumn(
@@ -298,10 +326,23 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     unsure = members.join(undecided, ["k", "sketch"], "left_semi").select(
         F.explode(F.array("first", "node")).alias("node")).distinct()
     unsure = unsure.join(root_of, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    more = candidates(texts.join(unsure, "node"), least, tables).join(pairs, ["a", "b"], "left_anti")
-    found = tables.stage(verified(more, texts, least), "alike-too")
-    roots = stars if found.isEmpty() else components(
-        stars.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(found), tables, "all")
+    early = early_shingles(texts.join(unsure, "node"), least, scratch)
+    # Texts whose classes merge at these turns don't meet again when all others do.
+    seen, roots, turn = pairs, stars, TURNS + 1 if early.isEmpty() else 0
+    while turn <= TURNS:
+        apart = unsure.select("node").join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root"))
+        more = chance_pairs(early, apart, least, turn) if turn < TURNS else candidates(early, apart, least, scratch)
+        more = scratch.stage(more.join(seen, ["a", "b"], "left_anti"), f"pairs-{turn}")
+        found = scratch.stage(verified(more, texts, least), f"alike-{turn}")
+        seen = seen.unionByName(more)
+        if found.isEmpty():
+            turn = max(turn + 1, TURNS)
+        else:
+            roots = components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(found),
+                               scratch, f"turn-{turn}")
+            turn += 1
+    roots = tables.stage(roots, "roots")
+    scratch.discard()
     classes = same.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     sizes = classes.groupBy("root").agg(F.sum("copies").alias("class_size"))
     ids = rows.select(F.col("row_id").alias("root"), F.col("doc_id").alias("class_id"))
