@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimforge.llm.common import documents, text_of, words_of
-from dimforge.llm.tokens import ids_by_position, read_tokenizer, tokenizer_path, word_ids
+from dimforge.llm.tokens import as_list, ids_by_position, read_tokenizer, tokenizer_path, word_ids
 
 # Words that are encoded together at most, so that memory is bounded.
-WORDS_AT_ONCE = 1 << 21
+WORDS_AT_ONCE = 1 << 19
 
 
 def encode(docs: DataFrame, tokenizer_json: str) -> DataFrame:
@@ -44,7 +44,7 @@ def encode(docs: DataFrame, tokenizer_json: str) -> DataFrame:
                 places = own.column("words").flatten().dictionary_encode()
                 flat, upto = ids_by_position(
                     places.indices.to_numpy().astype(np.int64), offsets[a:b + 1] - offsets[a],
-                    *table.table(places.dictionary.to_pylist()))
+                    *table.table(as_list(places.dictionary)))
                 yield pa.RecordBatch.from_arrays(
                     [own.column("doc_id"), pa.array(np.diff(upto)),
                      pa.array([flat[x:y].tobytes() for x, y in zip(upto, upto[1:])], pa.binary())],

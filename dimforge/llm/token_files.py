@@ -151,11 +151,11 @@ def write(encoded: DataFrame, n_ids: int, folder: str) -> None:
         return part.column("doc_id"), part.column("n_tokens"), *pack_ranks(
             ranks, part.column("n_tokens").to_numpy())
 
-    packed = encoded.mapInArrow(lambda batches: _batches(batches, "ids", schema, columns),
+    # Sorted first: dealing out by ranges reads its input twice, and packing it once is enough.
+    ordered = encoded.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    packed = ordered.mapInArrow(lambda batches: _batches(batches, "ids", schema, columns),
                                 "doc_id long, n_tokens long, control binary, data binary")
-    (packed.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-     .select(F.spark_partition_id().alias("part"), "*")
-     .write.parquet(f"{folder}/documents"))
+    packed.select(F.spark_partition_id().alias("part"), "*").write.parquet(f"{folder}/documents")
     spark.createDataFrame([(by_frequency.astype("<u4").tobytes(),)], "ids binary").coalesce(1).write.parquet(
         f"{folder}/ranks")
 

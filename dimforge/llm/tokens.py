@@ -19,9 +19,11 @@ import pyarrow.compute as pc
 
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
-# Pieces whose ids a Python worker keeps between batches.  A full table keeps
-# those that came back, which costs time and changes no id.
-KNOWN_PIECES = 1_000_000
+# Bytes of text of the pieces whose ids a Python worker keeps between batches, each
+# counted with what its entry takes.  A full table keeps those that came back, which
+# costs time and changes no id.
+KNOWN_BYTES = 160 << 20
+BYTES_OF_ENTRY = 160
 # Words that a byte-level tokenizer gets as one text.
 WORDS_IN_RUN = 1 << 14
 
@@ -60,6 +62,7 @@ class WordIds:
         self.tokenizer.no_truncation()
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, int] = {}
+        self.size = 0
         self.word_ends: dict[str, bool] = {}
         self.ids = np.zeros(0, np.uint32)
         self.ends = np.zeros(1, np.int64)  # before the first piece, then after each
@@ -92,11 +95,13 @@ class WordIds:
 
     def _learn(self, pieces: list[str]) -> None:
         new = [p for p in pieces if p not in self.known]
-        if new and len(self.known) + len(new) > KNOWN_PIECES:
+        self.size += sum(map(len, new)) + BYTES_OF_ENTRY * len(new)
+        if new and self.size > KNOWN_BYTES:
             back = [p for p in pieces if p in self.known]
             at = np.array([self.known[p] for p in back], np.int64)
             self.ids, upto = ids_by_position(at, np.arange(len(at) + 1), self.ids, self.ends)
             self.ends, self.known = upto, {p: i for i, p in enumerate(back)}
+            self.size = sum(map(len, self.known)) + sum(map(len, new)) + BYTES_OF_ENTRY * (len(back) + len(new))
         if new:
             new, ids, lengths = self.encode_new(new)
             self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
@@ -126,8 +131,11 @@ class ByteLevelIds(WordIds):
         self.n_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self.n_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
-    def cut(self, word: str) -> list[str]:
-        return [word]
+    def table(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        # These words are never cut, so each is looked up as it is.
+        self._learn(words)
+        codes = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        return ids_by_position(codes, np.arange(len(words) + 1), self.ids, self.ends)
 
     def encode_new(self, pieces: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
         # Only words that begin with a space stay apart in a run.
@@ -169,6 +177,11 @@ def ids_by_position(
     return ids[shift], upto[ends_of_text]
 
 
+def as_list(strings: pa.Array) -> list[str]:
+    """The strings as Python objects, made together and not one by one."""
+    return strings.to_numpy(zero_copy_only=False).tolist()
+
+
 def encode_byte_level(table: ByteLevelIds, texts: pa.Array) -> Iterator[np.ndarray]:
     """Ids of each text under a byte-level tokenizer, in order.
 
@@ -186,12 +199,13 @@ def encode_byte_level(table: ByteLevelIds, texts: pa.Array) -> Iterator[np.ndarr
     offsets = parts.offsets.to_numpy().astype(np.int64)
     words = parts.flatten().dictionary_encode()
     codes = words.indices.to_numpy().astype(np.int64)
-    distinct = words.dictionary.to_pylist()
+    distinct = words.dictionary
     first = offsets[:-1][np.diff(offsets) > 0] - offsets[0]
     # The first part of a text has no space before it, all others have one.
     starts, start_codes = np.unique(codes[first], return_inverse=True)
     codes[first] = len(distinct) + start_codes
-    ids, ends = table.table([" " + w for w in distinct] + [distinct[i] for i in starts])
+    spaced = pc.binary_join_element_wise(pa.scalar("", distinct.type), distinct, pa.scalar(" ", distinct.type))
+    ids, ends = table.table(as_list(spaced) + as_list(distinct.take(pa.array(starts))))
     flat, upto = ids_by_position(codes, offsets - offsets[0], ids, ends)
     alone = np.flatnonzero(whole.to_numpy(zero_copy_only=False))
     if len(alone):
