@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,13 +27,18 @@ def keep_good(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFram
 def _kept(docs: DataFrame, decide: Callable[..., DataFrame]) -> DataFrame:
     """The rows that a deduplication keeps.
 
-    They are stored with their numbers: numbers made anew for each read would
-    differ when Spark splits the files in another way.
+    Ids of documents may repeat, so rows are told apart by their place in the stored
+    files, which stays the same for each read.  Documents that are not read from
+    files are stored first.
     """
-    tables = staging(docs.sparkSession, "numbered")
-    numbered = tables.stage(docs.withColumn("stored_row", F.monotonically_increasing_id()), "rows")
-    kept = decide(numbered, id_col="stored_row").filter("kept").select(F.col("doc_id").alias("stored_row"))
-    return numbered.join(kept, "stored_row", "left_semi").select(*docs.columns)
+    row = next(name for n in range(len(docs.columns) + 1) if (name := f"stored_row{n}") not in docs.columns)
+    place = F.concat_ws(":", "_metadata.file_path", "_metadata.row_index")
+    try:
+        placed = docs.withColumn(row, place)
+    except AnalysisException:
+        placed = staging(docs.sparkSession, "documents").stage(docs, "rows").withColumn(row, place)
+    kept = decide(placed, id_col=row).filter("kept").select(F.col("doc_id").alias(row))
+    return placed.join(kept, row, "left_semi").select(*docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
