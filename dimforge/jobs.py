@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 from dimforge import functions as fn
 from dimforge.operators import aggregates, checks, joins
 from dimforge.operators.steps import apply_step
-from dimforge.plans import accounts, arrivals, availability, history, quality, recommendations, reports, returns
+from dimforge.plans import (
+    accounts, arrivals, availability, durations, history, quality, recommendations, reports, returns,
+)
 from dimforge.plans.star import STORE_BY_INVENTORY, RentalStar, build_dim_film
 from dimforge.plans.star import upsert_dim_customer as merge_customers
 from dimforge.sources.files import RENTAL_SOURCE_COLUMNS, SourceFolder
 from dimforge.specs import RENTAL_STAR_BY_NAME
+from dimforge.staging import Staging
 
 
 def _src(spark: SparkSession, source_dir: str) -> SourceFolder:
@@ -363,6 +366,13 @@ def film_stockouts(spark: SparkSession, source_dir: str) -> DataFrame:
     return availability.film_stockouts(src.table("rentals"), src.table("inventory"))
 
 
+def rental_duration_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How long rentals stay out per month and agreed period, from stored daily summaries."""
+    src = _src(spark, source_dir)
+    days = durations.daily_durations(src.table("rentals"), src.table("inventory"), src.table("films"))
+    return durations.monthly_durations(Staging(spark, "durations").stage(days, "days"))
+
+
 def recommend_films(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ten films for each customer, learned from all rentals but those of the last 90 days."""
     fact = _star(spark, source_dir).fact_rental
