@@ -16,7 +16,7 @@ from dimforge import functions as fn
 from dimforge.operators import aggregates, checks, joins
 from dimforge.operators.steps import apply_step
 from dimforge.plans import (
-    accounts, arrivals, availability, durations, history, quality, recommendations, reports, returns,
+    accounts, arrivals, availability, durations, forecast, history, quality, recommendations, reports, returns,
 )
 from dimforge.plans.star import STORE_BY_INVENTORY, RentalStar, build_dim_film
 from dimforge.plans.star import upsert_dim_customer as merge_customers
@@ -373,6 +373,12 @@ def rental_duration_percentiles(spark: SparkSession, source_dir: str) -> DataFra
     return durations.monthly_durations(Staging(spark, "durations").stage(days, "days"))
 
 
+def store_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each store's rentals expected on the last 28 days, learned from those before."""
+    fact = _star(spark, source_dir).fact_rental
+    return forecast.forecast_demand(fact, F.date_sub(fact.select(F.max("sk_date")).scalar(), 28))
+
+
 def recommend_films(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ten films for each customer, learned from all rentals but those of the last 90 days."""
     fact = _star(spark, source_dir).fact_rental
