@@ -33,7 +33,7 @@ WORDS_AT_ONCE = 1 << 20
 # Parts in which the texts of one class that share a shingle meet those of others.
 BLOCKS = 64
 # How often texts are compared by chance before all that are still apart are.
-TURNS = 6
+TURNS = 2
 PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~¡¿«»“”„’‘…"
 _LAST = np.uint64(2**64 - 1)
 
@@ -221,7 +221,8 @@ def can_be_alike(x, y, least: float) -> Column:
 def chance_pairs(early: DataFrame, root_of: DataFrame, least: float, turn: int) -> DataFrame:
     """Each text with those that follow it, in an order by chance, among those that share a shingle.
 
-    The number that follow doubles with each turn, as fewer texts are left apart.
+    Eight follow at the first turn and eight times as many at the next, when fewer
+    texts are left apart.
     Most texts that belong together are alike to many of their kind, so they become
     one class after few comparisons.
     """
@@ -229,7 +230,7 @@ def chance_pairs(early: DataFrame, root_of: DataFrame, least: float, turn: int)
     texts = texts.withColumn("one", F.struct("node", "n", "rest", "root"))
     # A shingle that very many texts share is dealt over blocks.
     near = Window.partitionBy("shingle", F.pmod("chance", F.lit(BLOCKS))).orderBy("chance")
-    met = texts.withColumn("others", F.array(*[F.lead("one", i + 1).over(near) for i in range(1 << turn)]))
+    met = texts.withColumn("others", F.array(*[F.lead("one", i + 1).over(near) for i in range(8 << 3 * turn)]))
     other = F.explode(F.filter("others", lambda x: (x["root"] != F.col("root")) & can_be_alike(F.col("one"), x, least)))
     return met.select("node", other.alias("other")).select(
         F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b")).distinct()
