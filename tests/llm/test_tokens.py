@@ -161,6 +161,29 @@ def test_license_paragraphs(texts):
     assert rows == {(0, 1): "mit", (1, 0): "apache", (5, 0): "proprietary", (6, 0): "creative_commons"}
 
 
+def test_license_statements_in_other_words_and_long_lines(texts):
+    apache = ("Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
+              "compliance with the License. You may obtain a copy of the License at the address below. Unless required "
+              "by applicable law or agreed to in writing, software is distributed on an \"AS IS\" BASIS.")
+    stated = {
+        "Distributed under CC BY 4.0.": "creative_commons", "Released under the MIT Licence.": "mit", apache: "apache",
+        "All code that comes with this article is, as agreed, released under the MIT License.": "mit",
+        "Veröffentlicht unter der MIT-Lizenz.": "mit", "// SPDX-License-Identifier: LGPL-2.1-or-later": "lgpl",
+        "Licensed under the Eclipse Public License 2.0.": "eclipse", "word " * 30_000 + "Licensed under GPLv3.": "gpl"}
+    silent = ["Licensed under the Orion Public License 2.0.", "The Apache License is popular among companies."]
+    found = licenses.scan(texts(*stated, *silent, "Licensed under GPLv3.", "Licensed under GPLv3.",
+                                ids=[*range(10), 10, 10])).collect()
+    assert sorted((r.doc_id, r.family) for r in found) == [*enumerate(stated.values()), (10, "gpl"), (10, "gpl")]
+
+
+def test_license_classifier_on_held_out_examples(spark):
+    labelled = licenses.examples(spark)
+    unseen = labelled.filter(licenses.held_out(labelled)).select(
+        F.col("family").alias("truth"), licenses._terms(F.col("paragraph")).alias("terms"))
+    right = F.avg((F.col("truth") == F.col("family")).cast("int"))
+    assert licenses.train(labelled).predict(unseen).agg(right).first()[0] > 0.95
+
+
 def test_digests_of_empty_tables(texts):
     nothing = texts("x").limit(0)
     assert bpe.encode(nothing, WORD_LEVEL).count() == 0
