@@ -10,6 +10,7 @@ packed together in further rounds.
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -106,11 +107,20 @@ def _exchange(lengths: np.ndarray, bins: list[list[int]], room: list[int], least
     fill = np.array([int(lengths[x].sum()) for x in bins])
     free = np.array(room)
     left = len(bins)
-    # Offers: what a bin has room for once it gives up none, one or two pieces.
+
+    # Offers: what a bin has room for once it gives up none, one or two pieces. Pieces of equal
+    # length are alike, and few different lengths fit into a bin, however many pieces do.
     def offers(b: int) -> list[tuple[int, tuple[int, ...]]]:
-        own = bins[b]
-        return [(0, ())] + [(int(lengths[x]), (x,)) for x in own] + [
-            (int(lengths[x] + lengths[y]), (x, y)) for k, x in enumerate(own) for y in own[:k]]
+        seen = Counter()
+        own = []  # up to two pieces of each length
+        for x in bins[b]:
+            seen[int(lengths[x])] += 1
+            if seen[int(lengths[x])] <= 2:
+                own.append(x)
+        alike = {(int(lengths[x]),): (x,) for x in own}
+        alike.update({tuple(sorted((int(lengths[x]), int(lengths[y])))): (x, y)
+                      for k, x in enumerate(own) for y in own[:k]})
+        return [(0, ()), *((sum(sizes), pieces) for sizes, pieces in alike.items())]
 
     open_bins = [b for b in np.argsort(fill, kind="stable").tolist() if free[b]]
     given = {b: offers(b) for b in open_bins}
@@ -133,8 +143,7 @@ def _exchange(lengths: np.ndarray, bins: list[list[int]], room: list[int], least
 
     def improve(source: int) -> bool:
         """Moves one piece of a bin to where it fits best, if that makes a fuller bin fuller."""
-        for i in sorted(bins[source], key=lambda x: -lengths[x]):
-            size = int(lengths[i])
+        for size, i in sorted({int(lengths[x]): x for x in bins[source]}.items(), reverse=True):
             spare = free[owner] + out - size
             at = np.flatnonzero(alive & (owner != source) & (out < size) & (spare >= 0) & (
                 fill[owner] + size - out > fill[source]))

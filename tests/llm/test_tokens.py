@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -102,6 +103,17 @@ def test_exchanges_reach_the_bound_that_best_fit_misses():
     assert len(set(packing.pack_group(lengths, 10))) == 2
 
 
+@pytest.mark.parametrize("sizes", [(3,), (3, 5, 700)])
+def test_many_short_pieces_pack_quickly(sizes):
+    lengths = np.resize(sizes, packing.GROUP_SIZE)
+    start = time.process_time()
+    number = packing.pack_group(lengths, packing.CAPACITY)
+    assert time.process_time() - start < 20
+    assert np.bincount(number, weights=lengths).max() <= packing.CAPACITY
+    if sizes == (3,):
+        assert number.max() + 1 == -(-packing.GROUP_SIZE // (packing.CAPACITY // 3))
+
+
 def test_several_packing_groups(spark):
     rows = spark.range(4000).select("id", (F.pmod(F.xxhash64("id"), F.lit(600)) + 1).alias("length"))
     packed = packing.pack(rows, group_size=500)
