@@ -16,7 +16,8 @@ from dimforge import functions as fn
 from dimforge.operators import aggregates, checks, joins
 from dimforge.operators.steps import apply_step
 from dimforge.plans import (
-    accounts, arrivals, availability, durations, forecast, history, quality, recommendations, reports, returns,
+    accounts, arrivals, availability, baskets, durations, forecast, history, matching, quality, recommendations,
+    reports, returns,
 )
 from dimforge.plans.star import STORE_BY_INVENTORY, RentalStar, build_dim_film
 from dimforge.plans.star import upsert_dim_customer as merge_customers
@@ -360,6 +361,17 @@ def linked_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
     return accounts.linked_accounts(_src(spark, source_dir).table("patrons"))
 
 
+def matching_patrons(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accounts that are probably one person, despite typing errors."""
+    src = _src(spark, source_dir)
+    return matching.matching_patrons(src.table("patrons"), src.table("addresses"))
+
+
+def films_rented_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of films with many customers in common, and how far that exceeds chance."""
+    return baskets.films_rented_together(_star(spark, source_dir).fact_rental)
+
+
 def film_stockouts(spark: SparkSession, source_dir: str) -> DataFrame:
     """How often and how long each store had every copy of a film rented out."""
     src = _src(spark, source_dir)

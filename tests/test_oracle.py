@@ -8,7 +8,8 @@ import pytest
 
 from dimforge import jobs, jobs_sql
 from dimforge.plans import (
-    accounts_sql, arrivals_sql, availability_sql, history_sql, quality_sql, reports_sql, returns_sql, star_sql,
+    accounts_sql, arrivals_sql, availability_sql, baskets_sql, history_sql, quality_sql, reports_sql, returns_sql,
+    star_sql,
 )
 
 SOURCES = ["rentals", "patrons", "staff", "stores", "addresses", "films", "inventory", "cities",
@@ -60,6 +61,8 @@ CASES = {
     "customer_periods": (jobs.customer_periods, history_sql.CUSTOMER_PERIODS_SQL),
     "rentals_as_of_customer": (jobs.rentals_as_of_customer, history_sql.RENTALS_AS_OF_CUSTOMER_SQL),
     "linked_accounts": (jobs.linked_accounts, accounts_sql.LINKED_ACCOUNTS_SQL),
+    "films_rented_together": (jobs.films_rented_together,
+                              star_sql.star_query(baskets_sql.FILMS_RENTED_TOGETHER_SQL)),
     "film_stockouts": (jobs.film_stockouts, availability_sql.FILM_STOCKOUTS_SQL),
     "check_not_null": (jobs.check_not_null, jobs_sql.CHECK_NOT_NULL_SQL),
     "check_length": (jobs.check_length, jobs_sql.CHECK_LENGTH_SQL),
