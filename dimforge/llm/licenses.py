@@ -8,6 +8,7 @@ passage holds most of one of that family's templates.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -158,7 +159,7 @@ def examples(spark: SparkSession) -> DataFrame:
     rows = declared
     for part in (inside, stated, others, mentioned, plain):
         rows = rows.unionByName(part)
-    return rows.distinct().withColumnRenamed("text", "paragraph")
+    return rows.coalesce(1).distinct().withColumnRenamed("text", "paragraph")
 
 
 def held_out(labelled: DataFrame) -> Column:
@@ -228,6 +229,19 @@ def train(labelled: DataFrame) -> Classifier:
     return classifier
 
 
+def _template_words() -> str:
+    """A pattern that every text similar enough to some template matches.
+
+    A missing word takes a pair with it, so a passage can lack only few words of a
+    template.  One more than that, its longest, are in the pattern.
+    """
+    found = {*OTHER_WORDS_FOR_LICENSE.split("|")}
+    for text in (*(t for texts in (*NAMES.values(), *STATEMENTS.values()) for t in texts), TAG):
+        words = sorted(dict.fromkeys(re.findall(r"[^\W\d_]+", text.lower())), key=len, reverse=True)
+        found.update(words[:int((1 - MIN_SIMILARITY) * len(words)) + 1])
+    return "|".join(sorted(found))
+
+
 def _similarity(ngrams: Column) -> Column:
     """The greatest share of one of the predicted family's templates that the passage holds."""
     by_family = []
@@ -250,9 +264,9 @@ def scan(docs: DataFrame) -> DataFrame:
     """
     classifier = train(examples(docs.sparkSession))
     has_key = F.arrays_overlap("terms", _texts(classifier.keys))
+    # Only confirmed passages are returned, so lines that no template can confirm need no prediction.
     lines = docs.select(F.monotonically_increasing_id().alias("row_id"), "doc_id", F.posexplode(
-        F.split(text_of(), "\n")).alias("line", "paragraph")).withColumn(
-        "terms", _terms(F.col("paragraph"))).filter(has_key)
+        F.split(text_of(), "\n")).alias("line", "paragraph")).filter(F.lower("paragraph").rlike(_template_words()))
     words, half = F.split("paragraph", r"\s+"), PASSAGE_WORDS // 2
     starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(words) - half), F.lit(half))
     passages = F.when(F.size(words) <= PASSAGE_WORDS, F.array("paragraph")).otherwise(
