@@ -5,8 +5,11 @@ import os
 import random
 from collections import Counter, defaultdict
 
+from pyspark.sql import functions as F
+
 from dimforge import jobs
 from dimforge.plans.recommendations import recommend_films
+from dimforge.staging import Staging
 
 FACT = "sk_customer long, sk_film long, sk_date date"
 DAY = dt.date(2021, 1, 1)
@@ -52,3 +55,17 @@ def test_tastes_are_learned(spark):
 
 def test_no_rentals(spark):
     assert recommend_films(spark.createDataFrame([], FACT), DAY).collect() == []
+
+
+def test_rentals_are_stored_by_customer(spark, monkeypatch):
+    stored, stage = {}, Staging.stage
+    monkeypatch.setattr(Staging, "stage", lambda self, df, name: stored.setdefault(name, stage(self, df, name)))
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    try:
+        spark.conf.set(setting, "false")
+        recommend_films(spark.createDataFrame([(c, f, DAY) for c in range(40) for f in range(c % 7, 20)], FACT), DAY)
+        files = stored["pairs"].groupBy("sk_customer").agg(F.count_distinct("_metadata.file_path").alias("n"))
+        assert files.agg(F.max("n")).first()[0] == 1
+    finally:
+        spark.conf.set(setting, before)
