@@ -24,19 +24,29 @@ def keep_good(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFram
     return measured.filter(quality.passes(quality.CURRENT_POLICY)).select("doc_id.*")
 
 
+def _numbered(docs: DataFrame, row: str) -> DataFrame:
+    """The rows with a number each in column ``row``: that of their file, by name, and their place in it."""
+    placed = docs.withColumn(row, F.struct("_metadata.file_path", "_metadata.row_index"))
+    files = sorted(r[0] for r in placed.select(F.col(row).file_path).distinct().collect())
+    numbers = docs.sparkSession.createDataFrame(list(enumerate(files)), "number long, file string")
+    return placed.join(F.broadcast(numbers), placed[row].file_path == numbers.file).select(
+        *[placed[c] for c in docs.columns],
+        (F.shiftleft(numbers.number, 40) + placed[row].row_index).alias(row))
+
+
 def _kept(docs: DataFrame, decide: Callable[..., DataFrame]) -> DataFrame:
     """The rows that a deduplication keeps.
 
     Ids of documents may repeat, so rows are told apart by their place in the stored
-    files, which stays the same for each read.  Documents that are not read from
-    files are stored first.
+    files, which stays the same for each read.  Both deduplications pass these ids on
+    many times, so they are numbers, not paths.  Documents that are not read from files
+    are stored first.
     """
     row = next(name for n in range(len(docs.columns) + 1) if (name := f"stored_row{n}") not in docs.columns)
-    place = F.concat_ws(":", "_metadata.file_path", "_metadata.row_index")
     try:
-        placed = docs.withColumn(row, place)
+        placed = _numbered(docs, row)
     except AnalysisException:
-        placed = staging(docs.sparkSession, "documents").stage(docs, "rows").withColumn(row, place)
+        placed = _numbered(staging(docs.sparkSession, "documents").stage(docs, "rows"), row)
     kept = decide(placed, id_col=row).filter("kept").select(F.col("doc_id").alias(row))
     return placed.join(kept, row, "left_semi").select(*docs.columns)
 
