@@ -25,13 +25,18 @@ def keep_good(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFram
 
 
 def _numbered(docs: DataFrame, row: str) -> DataFrame:
-    """The rows with a number each in column ``row``: that of their file, by name, and their place in it."""
+    """The rows with a number each in column ``row``, made of their file's number and their place in it.
+
+    The numbers sort as the text ``path:place`` does: of equal documents, the first in that order stays.
+    """
     placed = docs.withColumn(row, F.struct("_metadata.file_path", "_metadata.row_index"))
-    files = sorted(r[0] for r in placed.select(F.col(row).file_path).distinct().collect())
+    files = sorted((r[0] for r in placed.select(F.col(row).file_path).distinct().collect()), key=lambda f: f"{f}:")
+    digits = placed[row].row_index.cast("string")
+    place = F.rpad(digits, 12, "0").cast("long") * 16 + F.length(digits)
     numbers = docs.sparkSession.createDataFrame(list(enumerate(files)), "number long, file string")
     return placed.join(F.broadcast(numbers), placed[row].file_path == numbers.file).select(
         *[placed[c] for c in docs.columns],
-        (F.shiftleft(numbers.number, 40) + placed[row].row_index).alias(row))
+        (F.shiftleft(numbers.number, 44) + place).alias(row))
 
 
 def _kept(docs: DataFrame, decide: Callable[..., DataFrame]) -> DataFrame:

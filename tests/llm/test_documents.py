@@ -152,3 +152,14 @@ def test_deduplication_survives_another_split_of_the_files(spark, texts, tmp_pat
     finally:
         spark.conf.set(setting, before)
         spark.conf.unset("spark.sql.files.minPartitionNum")
+
+
+def test_stored_rows_are_numbered_in_the_order_of_their_places(spark, texts, tmp_path):
+    path = str(tmp_path / "docs")
+    texts(*[f"text {i}" for i in range(120)]).repartition(2).write.parquet(path)
+    docs = spark.read.parquet(path)
+    places = docs.selectExpr("*", "concat_ws(':', _metadata.file_path, _metadata.row_index) AS place")
+    by_place = [r.doc_id for r in sorted(places.collect(), key=lambda r: r.place)]
+    numbered = corpus_pipeline._numbered(docs, "row").collect()
+    assert [r.doc_id for r in sorted(numbered, key=lambda r: r.row)] == by_place
+    assert len({r.row for r in numbered}) == 120
