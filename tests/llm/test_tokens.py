@@ -8,13 +8,14 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from dimforge.llm import bpe, language_model, licenses, packing, token_files, urls
 from dimforge.llm.common import staging
-from dimforge.llm.tokens import read_tokenizer, tokenizer_path
+from dimforge.llm.tokens import ByteLevelIds, encode_byte_level, read_tokenizer, tokenizer_path
 
 BYTE_LEVEL = read_tokenizer(tokenizer_path("byte_bpe_50k.json"))
 WORD_LEVEL = read_tokenizer(tokenizer_path("word_bpe_49k.json"))
@@ -50,6 +51,15 @@ def test_word_table_where_a_letter_becomes_a_mark(texts):
     assert [np.frombuffer(rows[i], "<u4").tolist() for i in range(len(values))] == ids
 
 
+def test_words_are_encoded_once_however_their_clauses_and_lines_end():
+    values = ["word word, word.\nword\nword.", "word\t.\n\nword,"]
+    _, ids = whole_text_ids(BYTE_LEVEL, values)
+    table = ByteLevelIds(BYTE_LEVEL)
+    assert [x.tolist() for x in encode_byte_level(table, pa.array(values[:1]))] == ids[:1]
+    assert set(table.known) == {"word", " word", "\nword", ".", ","}
+    assert [x.tolist() for x in encode_byte_level(table, pa.array(values))] == ids
+
+
 def test_variable_length_coding():
     ranks = np.array([0, 255, 256, 65535, 65536, 2**24 - 1, 2**24, 2**32 - 1, 7], np.uint32)
     beginnings = [ranks[:n] for n in range(len(ranks) + 1)]
