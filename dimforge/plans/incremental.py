@@ -28,6 +28,8 @@ from dimforge.sources.parts import PartedTable, matching_paths, parts_of
 
 STORE_SCHEMA = ("sk_customer bigint, sk_date date, sk_store bigint, sk_film bigint, "
                 "sk_staff bigint, count_rentals int")
+# Shares of a month that are merged side by side.
+SHARES = 32
 STORE_COLUMNS = ["sk_customer", "sk_date", "sk_store", "sk_film", "sk_staff", "count_rentals"]
 
 
@@ -57,6 +59,18 @@ def _added_up(counts: DataFrame) -> DataFrame:
         *STORE_COLUMNS)
 
 
+def _added_up_by_month(counts: DataFrame) -> DataFrame:
+    """The same counts, with each share of a month in one task.
+
+    They are shuffled once, for adding up and for storing by month.
+    """
+    month = F.year("sk_date") * 12 + F.month("sk_date")
+    share = month * SHARES + F.pmod(F.xxhash64(*FACT_KEYS), F.lit(SHARES)).cast("int")
+    dealt = counts.withColumn("share", share).repartition("share")
+    return dealt.groupBy("share", *FACT_KEYS).agg(F.sum("count_rentals").cast("int").alias("count_rentals")).select(
+        *STORE_COLUMNS)
+
+
 def _months(spark: SparkSession, fact_path: str) -> PartedTable:
     return PartedTable(spark, f"{fact_path}/months", STORE_SCHEMA)
 
@@ -87,7 +101,9 @@ def merge_batches(spark: SparkSession, fact_path: str) -> None:
     # The marks count only once the months are stored under the same number.
     spark.createDataFrame(sorted(upto.items()), "writer string, batch long").coalesce(1).write.mode(
         "overwrite").parquet(f"{fact_path}/merged/change={change + 1}")
-    table.write(_added_up(stored.unionByName(counts)).withColumn("part", month), change + 1)
+    merged = _added_up_by_month(stored.unionByName(counts)).withColumn("part", month)
+    # Dealt out by month already.
+    table.write(merged, change + 1, True)
 
 
 def read_fact(spark: SparkSession, fact_path: str) -> DataFrame:

@@ -53,10 +53,14 @@ class PartedTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*[latest[p] for p in sorted(wanted)])
 
-    def write(self, rows: DataFrame, change: int) -> None:
-        """Replaces every part that occurs in ``rows``, which have the table's columns and ``part``."""
+    def write(self, rows: DataFrame, change: int, dealt_out: bool = False) -> None:
+        """Replaces every part that occurs in ``rows``, which have the table's columns and ``part``.
+
+        Rows that are ``dealt_out`` already, each part to few tasks, are written where they are.
+        """
+        rows = rows if dealt_out else rows.hint("rebalance", "part")
         # Overwriting part by part would leave no mark of success.
-        (rows.hint("rebalance", "part").write.mode("overwrite").option("partitionOverwriteMode", "static")
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
          .partitionBy("part").parquet(f"{self.path}/change={change}"))
 
     def outdated(self) -> list[str]:

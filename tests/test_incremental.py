@@ -153,3 +153,10 @@ def test_date_stream_adds_each_day_once(spark):
             f"{work}/dim", f"{work}/progress").awaitTermination()
     assert as_set(rental_stream.read_dim_date(spark, f"{work}/dim")) == {
         (fx.D31, 1, 2005, 3, 31), (fx.D01, 2, 2005, 4, 1), (fx.D03, 2, 2005, 4, 3)}
+
+
+def test_merged_counts_are_shuffled_once(spark):
+    rows = [(customer, DAY + dt.timedelta(days=40 * (customer % 3)), 1, 1, 1, 2) for customer in [*range(50), *range(50)]]
+    merged = incremental._added_up_by_month(spark.createDataFrame(rows, COUNTS))
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert as_set(merged) == {(*r[:5], 4) for r in rows}
