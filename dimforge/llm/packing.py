@@ -46,7 +46,7 @@ def cut(docs: DataFrame, tokenizer_json: str, end_id: int = END_ID, capacity: in
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = byte_level_ids(tokenizer_json)
-        for part in (p for b in batches for p in slices(b, "text")):
+        for part in (p for b in batches for p in slices(b, "text", 2 << 20)):
             rows = []
             for doc_id, ids in zip(part.column("doc_id").to_pylist(),
                                    encode_byte_level(table, part.column("text"))):
