@@ -21,7 +21,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dimforge.llm.common import documents, staging, text_of, words_of
+from dimforge.llm.common import documents, staging, text_of
+from dimforge.llm.tokens import slices
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -29,7 +30,8 @@ SIMILARITY = 0.8
 # of 0.4, so all 20 miss them once in 30,000 times.
 SKETCHES = 20
 IN_SKETCH = 4
-WORDS_AT_ONCE = 1 << 20
+# Bytes of text that are sketched together: the hashes of its shingles take many times as much memory.
+BYTES_AT_ONCE = 1 << 20
 # Parts in which the texts of one class that share a shingle meet those of others.
 BLOCKS = 64
 # How often texts are compared by chance before all that are still apart are.
@@ -107,34 +109,40 @@ def _sketches(shingles: np.ndarray, upto: np.ndarray) -> np.ndarray:
     return keys
 
 
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts, one after the other, and how many there are up to each text's end, from 0 on."""
+    parts = pc.ascii_split_whitespace(texts)
+    words = parts.flatten()
+    # White space at either end of a text leaves an empty part there.
+    filled = pc.greater(pc.binary_length(words), 0)
+    upto = np.concatenate([[0], np.cumsum(filled.to_numpy(zero_copy_only=False))])
+    offsets = parts.offsets.to_numpy().astype(np.int64)
+    return words.filter(filled), upto[offsets - offsets[0]]
+
+
+def sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``sketch`` for batches of ``doc_id`` and ``text``, made of a bounded part of them at a time."""
+    for own in (part for batch in batches for part in slices(batch, "text", BYTES_AT_ONCE)):
+        shingles, upto, mark = _shingles(*_words(own.column("text")))
+        keys = np.zeros((own.num_rows, SKETCHES), np.uint64)
+        some = np.diff(upto) > 0
+        if some.any():
+            keys[some] = _sketches(shingles, upto[np.append(some, True)] if some.all() else
+                                   np.concatenate([upto[:-1][some], upto[-1:]]))
+        short = (shingles >> np.uint64(32)).astype("<u4")
+        yield pa.RecordBatch.from_arrays([
+            own.column("doc_id"),
+            pa.array([m.tobytes() for m in mark], pa.binary()),
+            pa.ListArray.from_arrays(pa.array(np.arange(own.num_rows + 1, dtype=np.int32) * SKETCHES),
+                                     pa.array(keys.ravel().view(np.int64))),
+            pa.array([short[x:y].tobytes() for x, y in zip(upto, upto[1:])], pa.binary()),
+        ], names=["doc_id", "fingerprint", "sketches", "shingles"])
+
+
 def sketch(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id``, a fingerprint of the word sequence, the sketches and the shingles of each text."""
-    def sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            offsets = batch.column("words").offsets.to_numpy().astype(np.int64)
-            part = (offsets[1:] - offsets[0]) // WORDS_AT_ONCE
-            cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
-            for a, b in zip(cuts, cuts[1:]):
-                if a == b:
-                    continue
-                own = batch.slice(a, b - a)
-                shingles, upto, mark = _shingles(own.column("words").flatten(), offsets[a:b + 1] - offsets[a])
-                keys = np.zeros((b - a, SKETCHES), np.uint64)
-                some = np.diff(upto) > 0
-                if some.any():
-                    keys[some] = _sketches(shingles, upto[np.append(some, True)] if some.all() else
-                                           np.concatenate([upto[:-1][some], upto[-1:]]))
-                short = (shingles >> np.uint64(32)).astype("<u4")
-                yield pa.RecordBatch.from_arrays([
-                    own.column("doc_id"),
-                    pa.array([m.tobytes() for m in mark], pa.binary()),
-                    pa.ListArray.from_arrays(pa.array(np.arange(b - a + 1, dtype=np.int32) * SKETCHES),
-                                             pa.array(keys.ravel().view(np.int64))),
-                    pa.array([short[x:y].tobytes() for x, y in zip(upto, upto[1:])], pa.binary()),
-                ], names=["doc_id", "fingerprint", "sketches", "shingles"])
-
     kind = docs.select(id_col).schema[0].dataType.simpleString()
-    return docs.select(F.col(id_col).alias("doc_id"), words_of(text_of(text_col)).alias("words")).mapInArrow(
+    return docs.select(F.col(id_col).alias("doc_id"), text_of(text_col).alias("text")).mapInArrow(
         sketch_batches, f"doc_id {kind}, fingerprint binary, sketches array<long>, shingles binary")
 
 

@@ -59,6 +59,8 @@ def cut(docs: DataFrame, tokenizer_json: str, end_id: int = END_ID, capacity: in
             yield pa.RecordBatch.from_arrays(
                 [pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)],
                 names=[x.split()[0] for x in schema.split(", ")])
+        # The Python worker stays for later tasks, also of other kinds.
+        pa.default_memory_pool().release_unused()
 
     kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(pieces, schema)

@@ -2,8 +2,11 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
+
 import corpus_pipeline
 from dimforge.llm import exact_dedup, near_dedup, pii, quality
 
@@ -101,6 +104,19 @@ def test_near_duplicates_with_null_and_repeated_ids(texts):
     assert near_dedup.near_duplicate_classes(texts("x").limit(0)).count() == 0
 
 
+def test_sketching_takes_memory_for_a_part_of_a_batch_only():
+    # Words made up for the test.
+    texts = [" ".join(f"w{(i * 1009 + j) % 5000}" for j in range(1000)) for i in range(1000)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(len(texts))), "text": texts})
+    tracemalloc.start()
+    try:
+        rows = sum(part.num_rows for part in near_dedup.sketch_batches(iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert rows == len(texts) and peak < 64 << 20
+
+
 def test_surrogates_keep_form_identity_and_other_text(texts):
     # All personal data here is made up for the test.
     values = ["Mail Jo.Doe7@corp.example.com, JO.DOE7@CORP.EXAMPLE.COM or jo.doe8@corp.example.com.",
